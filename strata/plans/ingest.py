@@ -256,3 +256,183 @@ def ingest_all_groups(ws: Workspace, run_id: str | None = None) -> DataFrame:
                 outcome = "blocked"
         rows.append((g.dataflow_group, g.active_entities, outcome))
     return ws.spark.createDataFrame(rows, "dataflow_group string, active_entities int, outcome string")
+
+
+def land_lines_batch(ws: Workspace, spec: EntitySpec, lines: DataFrame) -> DataFrame:
+    """Land a file-fed entity's bronze in one batch from a table of landed lines (a backfill).
+
+    Produces the same rows as the file stream over the same files: one bronze row per JSON
+    object line, malformed lines to the quarantine table.
+    """
+    from strata.operators.landed import bronze_rows, malformed_lines
+
+    props = provenance(spec, ws.engine_version, ws.environment)
+    bronze = bronze_rows(lines, spec.select_columns)
+    bronze_cluster, _ = layer_clustering(spec, bronze.columns, [r.target for r in spec.rules])
+    ws.store.write(bronze, spec.bronze_table, "overwrite", cluster_by=bronze_cluster, properties=props)
+    ws.store.write(malformed_lines(lines), f"{spec.bronze_table}_quarantine", "overwrite")
+    return ws.store.read(spec.bronze_table)
+
+
+# ---------------------------------------------------------------------------------------
+# Jobs over a folder of given tables
+# ---------------------------------------------------------------------------------------
+
+
+def _spec(ws: Workspace, group: str, entity: str) -> EntitySpec:
+    found = load_entity_specs(ws.specs(), group, entity)
+    if not found:
+        raise LookupError(f"no active {entity!r} in {group!r}")
+    return found[0]
+
+
+def partner_bronze(ws: Workspace) -> DataFrame:
+    """Partner order bronze landed in batch from the table of landed lines."""
+    return land_lines_batch(ws, _spec(ws, "partner_feed", "partner_orders"), ws.store.read("landed_files"))
+
+
+def ingest_crm_core_group(spark, data_dir: str) -> DataFrame:
+    """Gate, land owned bronze and build every active crm_core entity's silver."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    return outcomes_frame(ws, ingest_group(ws, "crm_core"))
+
+
+def account_bronze_snapshot(spark, data_dir: str) -> DataFrame:
+    """The account raw table landed as bronze, narrowed to the contract columns."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    return land_snapshot(ws, _spec(ws, "crm_core", "account"))
+
+
+def account_silver_refresh(spark, data_dir: str) -> DataFrame:
+    """Account silver built from a fresh bronze snapshot under the spec's rules."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    spec = _spec(ws, "crm_core", "account")
+    build_silver(ws, spec, land_snapshot(ws, spec))
+    return ws.store.read(spec.silver_table)
+
+
+def opportunity_silver_refresh(spark, data_dir: str) -> DataFrame:
+    """Opportunity silver rebuilt from the externally landed bronze."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    spec = _spec(ws, "crm_core", "opportunity")
+    build_silver(ws, spec, ws.store.read(spec.bronze_table))
+    return ws.store.read(spec.silver_table)
+
+
+def partner_orders_silver_refresh(spark, data_dir: str) -> DataFrame:
+    """Partner order silver from bronze landed out of the landed lines."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    spec = _spec(ws, "partner_feed", "partner_orders")
+    build_silver(ws, spec, partner_bronze(ws))
+    return ws.store.read(spec.silver_table)
+
+
+def contract_select_opportunity(spark, data_dir: str) -> DataFrame:
+    """Opportunity raw rows projected onto the contract columns, as bronze landing does."""
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    spec = _spec(ws, "crm_core", "opportunity")
+    return select_contract(ws.store.read("crm_opportunity"), spec.select_columns)
+
+
+def _transformed_bronze(ws: Workspace, spec: EntitySpec) -> DataFrame:
+    """The rows each entity's rules see: its bronze as the ingest job would read or land it."""
+    if spec.source_format == "delta" and spec.lands_bronze():
+        bronze = select_contract(ws.store.read(spec.source_details["raw_table"]), spec.select_columns)
+    elif spec.source_format == "cloudfiles" and spec.lands_bronze():
+        from strata.operators.landed import bronze_rows
+
+        bronze = bronze_rows(ws.store.read("landed_files"), spec.select_columns)
+    else:
+        bronze = ws.store.read(spec.bronze_table)
+    return apply_rules(bronze, spec.rules)
+
+
+QUALITY_GROUPS = ("crm_core", "partner_feed")
+
+
+def expect_rule_metrics(spark, data_dir: str) -> DataFrame:
+    """Passed and violating rows of every quality rule of every active entity, before drops."""
+    from strata.operators.quality import rule_metrics
+
+    ws = Workspace.open(spark, data_dir, label="quality")
+    frames = []
+    for group in QUALITY_GROUPS:
+        for spec in load_entity_specs(ws.specs(), group):
+            frames.append(rule_metrics(_transformed_bronze(ws, spec), list(spec.expectations), spec.dataflow_id))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def expect_fail_gate(spark, data_dir: str) -> DataFrame:
+    """Whether each active entity's silver update may be written, given its fail rules."""
+    from strata.operators.quality import any_fail_column
+
+    ws = Workspace.open(spark, data_dir, label="quality")
+    frames = []
+    for group in QUALITY_GROUPS:
+        for spec in load_entity_specs(ws.specs(), group):
+            fail = spec.rules_for("fail")
+            rows = _transformed_bronze(ws, spec).agg(F.count_if(any_fail_column(fail)).alias("violations"))
+            frames.append(
+                rows.select(
+                    F.lit(spec.dataflow_id).alias("dataflow_id"), F.lit(spec.entity).alias("entity"),
+                    F.lit(len(fail)).cast("int").alias("fail_rules"),
+                    F.col("violations").cast("bigint").alias("violations"),
+                    (F.col("violations") > 0).alias("blocked"),
+                )
+            )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def quality_quarantine_opportunity(spark, data_dir: str) -> DataFrame:
+    """Opportunity rows the drop rules remove, with the rules each broke; kept beside silver."""
+    from strata.operators.quality import quarantined
+
+    ws = Workspace.open(spark, data_dir, label="quality")
+    spec = _spec(ws, "crm_core", "opportunity")
+    rows = quarantined(apply_rules(ws.store.read(spec.bronze_table), spec.rules), spec.rules_for("drop"))
+    name = f"{spec.silver_table}_quarantine"
+    ws.store.write(rows, name, "overwrite", properties=provenance(spec, ws.engine_version, ws.environment))
+    return ws.store.read(name)
+
+
+def clustered_write(spark, data_dir: str) -> DataFrame:
+    """Write crm_core bronze and silver laid out by the cluster columns; report each file's range.
+
+    One row per written file: table, cluster column, rows and the least and greatest value
+    of the first cluster column in that file — narrow, ordered ranges are what let readers
+    skip files.
+    """
+    ws = Workspace.open(spark, data_dir, label="ingest")
+    outcomes = ingest_group(ws, "crm_core")
+    frames = []
+    for o in outcomes:
+        for name in (o.bronze_table, o.silver_table):
+            head = ws.store.current(name)
+            if head is None or not head.cluster_by:
+                continue
+            first = head.cluster_by[0]
+            df = ws.store.read(name)
+            frames.append(
+                df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+                    F.count(F.lit(1)).alias("rows"),
+                    F.min(F.col(f"`{first}`")).cast("string").alias("min_value"),
+                    F.max(F.col(f"`{first}`")).cast("string").alias("max_value"),
+                ).select(F.lit(name).alias("table_name"), F.lit(",".join(head.cluster_by)).alias("cluster_by"),
+                         "file_path", "rows", "min_value", "max_value")
+            )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def ingest_all_groups_with(spark, data_dir: str, landing_roots: dict | None = None) -> DataFrame:
+    """Ingest every group; ``landing_roots`` maps a spec's landing path to where its files are."""
+    ws = Workspace.open(spark, data_dir, label="ingest", landing_roots=dict(landing_roots or {}))
+    return ingest_all_groups(ws)

@@ -1,8 +1,8 @@
 """Named tables: read-only inputs plus versioned tables that the jobs write.
 
 A written table lives in ``{root}/{name}/``: every overwrite creates a new version folder of
-Parquet files, and a small append-only commit log (``_log``) names the current version with
-its table properties and clustering columns.  This gives, on plain Parquet:
+Parquet files, and a small append-only commit log of the store (``{root}/_commits``) names
+each table's current version with its table properties and clustering columns.  This gives, on plain Parquet:
 
 * write-audit-publish — data is written first, checked (for example against fail rules), and
   only then committed; a failed check leaves the previous version current;
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("table_name", T.StringType(), False),
         T.StructField("version", T.IntegerType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("operation", T.StringType(), False),
@@ -69,43 +70,53 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs.rstrip("/") if inputs else None
+        self._cache: list | None = None
 
     # -- paths and log ------------------------------------------------------------------
     def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.table_dir_root()}/{name}"
 
-    def _log_dir(self, name: str) -> str:
-        return f"{self.table_dir(name)}/_log"
+    def table_dir_root(self) -> str:
+        return self.root
+
+    def _log_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _commits(self) -> list:
+        """Every commit of the store, read once and then kept current by this writer."""
+        if self._cache is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_dir()).collect()
+            except AnalysisException as exc:
+                if not _missing_path(exc):
+                    raise
+                rows = []
+            self._cache = [
+                (r.table_name, Commit(r.version, r.path, r.operation, dict(r.properties or {}),
+                                      tuple(r.cluster_by or ()), r.batch_id), r.committed_at)
+                for r in rows
+            ]
+            self._cache.sort(key=lambda t: (t[0], t[1].version, t[2]))
+        return self._cache
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (after another process wrote to the store)."""
+        self._cache = None
 
     def history(self, name: str) -> list[Commit]:
         """All commits of a written table, oldest first (the log is a handful of rows)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_dir(name)).collect()
-        except AnalysisException as exc:
-            if _missing_path(exc):
-                return []
-            raise
-        rows = sorted(rows, key=lambda r: (r.version, r.committed_at))
-        return [
-            Commit(r.version, r.path, r.operation, dict(r.properties or {}), tuple(r.cluster_by or ()), r.batch_id)
-            for r in rows
-        ]
+        return [c for t, c, _ in self._commits() if t == name]
 
     def current(self, name: str) -> Commit | None:
         log = self.history(name)
         return log[-1] if log else None
 
     def _commit(self, name: str, commit: Commit) -> None:
-        row = (
-            commit.version,
-            commit.path,
-            commit.operation,
-            _dt.datetime.now(_dt.timezone.utc),
-            dict(commit.properties),
-            list(commit.cluster_by),
-            commit.batch_id,
-        )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_dir(name))
+        at = _dt.datetime.now(_dt.timezone.utc)
+        row = (name, commit.version, commit.path, commit.operation, at, dict(commit.properties),
+               list(commit.cluster_by), commit.batch_id)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_dir())
+        self._commits().append((name, commit, at))
 
     # -- reading ------------------------------------------------------------------------
     def is_written(self, name: str) -> bool:
