@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the task so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _name_key(s: str | None) -> str | None:
     if s is None:

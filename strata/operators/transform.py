@@ -28,8 +28,12 @@ def select_contract(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(quote_name(c)) for c in columns])
 
 
-def apply_rules(df: DataFrame, rules: Sequence) -> DataFrame:
+def apply_rules(df: DataFrame, rules: Sequence, keep: Sequence[str] = ()) -> DataFrame:
     """One output column per rule: its SQL ``transform`` over alias ``src``, else the source
-    column ``name``, named ``target``.  Columns without a rule do not reach silver."""
+    column ``name``, named ``target``.  Columns without a rule do not reach silver; ``keep``
+    names source columns carried along unchanged after the rule columns."""
     src = df.alias("src")
-    return src.select(*[F.expr(source_sql(r.name, r.transform)).alias(r.target) for r in rules])
+    return src.select(
+        *[F.expr(source_sql(r.name, r.transform)).alias(r.target) for r in rules],
+        *[F.col(f"src.{quote_name(c)}").alias(c) for c in keep],
+    )
