@@ -129,7 +129,7 @@ def land_files(ws: Workspace, spec: EntitySpec) -> DataFrame:
         spec.bronze_table,
         spec.select_columns,
         ws.checkpoint_dir(spec.bronze_table),
-        file_format=spec.source_details.get("file_format") or "json",
+        file_format=ws.landing_format(spec_path, spec.source_details.get("file_format")),
         quarantine_table=f"{spec.bronze_table}_quarantine",
         logical_root=spec_path,
         properties=provenance(spec, ws.engine_version, ws.environment),
@@ -432,7 +432,10 @@ def clustered_write(spark, data_dir: str) -> DataFrame:
     return out
 
 
-def ingest_all_groups_with(spark, data_dir: str, landing_roots: dict | None = None) -> DataFrame:
+def ingest_all_groups_with(
+    spark, data_dir: str, landing_roots: dict | None = None, landing_formats: dict | None = None
+) -> DataFrame:
     """Ingest every group; ``landing_roots`` maps a spec's landing path to where its files are."""
-    ws = Workspace.open(spark, data_dir, label="ingest", landing_roots=dict(landing_roots or {}))
+    ws = Workspace.open(spark, data_dir, label="ingest", landing_roots=dict(landing_roots or {}),
+                        landing_formats=dict(landing_formats or {}))
     return ingest_all_groups(ws)

@@ -21,6 +21,7 @@ class Workspace:
     environment: str = "dev"
     spec_table: str = "dataflow_spec"
     landing_roots: dict = field(default_factory=dict)  # spec path -> physical folder
+    landing_formats: dict = field(default_factory=dict)  # spec path -> layout of that folder
 
     @classmethod
     def open(
@@ -42,6 +43,9 @@ class Workspace:
     def landing_path(self, spec_path: str) -> str:
         return self.landing_roots.get(spec_path, spec_path)
 
+    def landing_format(self, spec_path: str, declared: str | None) -> str:
+        return self.landing_formats.get(spec_path) or declared or "json"
+
 
 def new_id() -> str:
     return str(uuid.uuid4())

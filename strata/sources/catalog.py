@@ -17,6 +17,7 @@ One writer per table is assumed, as with any single-writer table layout.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -187,7 +188,8 @@ class TableStore:
             cols = cols or list(head.cluster_by)
         elif mode in ("append", "overwrite"):
             version = self._next_version(name)
-            path = f"{self.table_dir(name)}/v{version:06d}"
+            # a unique folder: leftovers of an unpublished or failed attempt are never read
+            path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
             props = dict(properties or (head.properties if head else {}))
         else:
             raise ValueError(f"unknown write mode {mode!r}")
