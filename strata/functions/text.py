@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the task so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,7 +22,7 @@ def _name_key(s: str | None) -> str | None:
     return key or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """NFKC, case folding, trimmed, inner white space collapsed (Arrow-batched; Spark has no NFKC)."""
     return names.map(_name_key, na_action="ignore")
