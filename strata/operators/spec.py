@@ -65,6 +65,53 @@ def version_gate(specs: DataFrame, engine_version: str = ENGINE_VERSION) -> Data
     return act.withColumn("group_blocked", ~F.min("allowed").over(by_group))
 
 
+def _rule_struct(r: Column) -> Column:
+    cmp = r["compare"]
+    normalize = F.get_json_object(cmp, "$.normalize")
+    return F.struct(
+        r["name"].alias("name"),
+        r["target"].alias("target"),
+        r["type"].alias("type"),
+        F.when(F.trim(r["transform"]) != "", r["transform"]).alias("transform"),
+        _rule_compared(cmp).alias("compare_enabled"),
+        F.when(normalize.rlike(r"\bvalue\b"), normalize).alias("normalize"),
+        F.get_json_object(cmp, "$.tolerance").try_cast("double").alias("tolerance"),
+    )
+
+
+def rules_array(specs_col: str = "column_transforms") -> Column:
+    """array<struct> of a spec's column rules with compare defaults filled in."""
+    parsed = F.from_json(_json_text(specs_col), RULES_SCHEMA, FAILFAST)
+    return F.transform(parsed, _rule_struct)
+
+
+def keys_array(specs_col: str = "primary_keys") -> Column:
+    return F.from_json(_json_text(specs_col), KEYS_SCHEMA, FAILFAST)
+
+
+def expectations_array(specs_col: str = "data_quality_expectations") -> Column:
+    """array<struct<action, rule_name, predicate>>; ``expect`` wins over ``expect_or_warn``."""
+    q = F.from_json(_json_text(specs_col), QUALITY_SCHEMA, FAILFAST)
+
+    def action_map(key: str) -> Column:
+        return F.from_json(F.element_at(q, F.lit(key)), ACTION_MAPS, FAILFAST)
+
+    def entries(action: str, rules: Column) -> Column:
+        return F.transform(
+            F.map_entries(F.coalesce(rules, F.create_map().cast(ACTION_MAPS))),
+            lambda e: F.struct(F.lit(action).alias("action"), e["key"].alias("rule_name"),
+                               e["value"].alias("predicate")),
+        )
+
+    expect, warn = action_map("expect"), action_map("expect_or_warn")
+    warn_rules = F.when(F.coalesce(F.size(expect), F.lit(0)) > 0, expect).otherwise(warn)
+    return F.when(
+        q.isNotNull(),
+        F.concat(entries("warn", warn_rules), entries("drop", action_map("expect_or_drop")),
+                 entries("fail", action_map("expect_or_fail"))),
+    )
+
+
 def column_rules(specs: DataFrame) -> DataFrame:
     """One row per column rule with compare defaults filled in.
 
@@ -72,25 +119,8 @@ def column_rules(specs: DataFrame) -> DataFrame:
     disables the column while an absent ``enabled`` leaves it on, and ``from_json`` into a
     boolean cannot tell the two apart.
     """
-    parsed = specs.select(
-        "dataflow_id", F.from_json(_json_text("column_transforms"), RULES_SCHEMA, FAILFAST).alias("rules")
-    )
-    rules = parsed.select("dataflow_id", F.posexplode("rules").alias("position", "r"))
-    cmp = F.col("r.compare")
-    compare_enabled = _rule_compared(cmp)
-    normalize = F.get_json_object(cmp, "$.normalize")
-    tolerance = F.get_json_object(cmp, "$.tolerance").try_cast("double")
-    return rules.select(
-        "dataflow_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("r.name").alias("name"),
-        F.col("r.target").alias("target"),
-        F.col("r.type").alias("type"),
-        F.when(F.trim(F.col("r.transform")) != "", F.col("r.transform")).alias("transform"),
-        compare_enabled.alias("compare_enabled"),
-        F.when(normalize.rlike(r"\bvalue\b"), normalize).alias("normalize"),
-        tolerance.alias("tolerance"),
-    )
+    rules = specs.select("dataflow_id", F.posexplode(rules_array()).alias("position", "r"))
+    return rules.select("dataflow_id", F.col("position").cast("int").alias("position"), "r.*")
 
 
 def _rule_compared(cmp: Column) -> Column:
@@ -118,22 +148,7 @@ def key_rules(specs: DataFrame) -> DataFrame:
 
 def expectation_rules(specs: DataFrame) -> DataFrame:
     """(dataflow_id, action, rule_name, predicate); ``expect`` wins over ``expect_or_warn``."""
-    top = specs.select(
-        "dataflow_id", F.from_json(_json_text("data_quality_expectations"), QUALITY_SCHEMA, FAILFAST).alias("q")
-    )
-
-    def action_map(key: str) -> Column:
-        return F.from_json(F.element_at(F.col("q"), F.lit(key)), ACTION_MAPS, FAILFAST)
-
-    expect, warn = action_map("expect"), action_map("expect_or_warn")
-    warn_rules = F.when(F.coalesce(F.size(expect), F.lit(0)) > 0, expect).otherwise(warn)
-    actions = F.array(
-        F.struct(F.lit("warn").alias("action"), warn_rules.alias("rules")),
-        F.struct(F.lit("drop").alias("action"), action_map("expect_or_drop").alias("rules")),
-        F.struct(F.lit("fail").alias("action"), action_map("expect_or_fail").alias("rules")),
-    )
-    by_action = top.where(F.col("q").isNotNull()).select("dataflow_id", F.inline(actions))
-    return by_action.select("dataflow_id", "action", F.explode("rules").alias("rule_name", "predicate"))
+    return specs.select("dataflow_id", F.inline(expectations_array()))
 
 
 def validate_specs(specs: DataFrame, engine_version: str = ENGINE_VERSION) -> DataFrame:
@@ -281,23 +296,25 @@ def load_entity_specs(
         rows_df = rows_df.where(F.col("dataflow_group") == F.lit(group))
     if entity is not None:
         rows_df = rows_df.where(F.col("entity") == F.lit(entity))
-    rows = rows_df.orderBy("dataflow_id").collect()
+    rows = (
+        rows_df.select("*", rules_array().alias("_rules"), keys_array().alias("_keys"),
+                       expectations_array().alias("_quality"))
+        .orderBy("dataflow_id")
+        .collect()
+    )
     if not rows:
         return []
-    ids = [r.dataflow_id for r in rows]
-    subset = specs.where(F.col("dataflow_id").isin(ids))
     rules: dict = {}
-    for r in column_rules(subset).orderBy("dataflow_id", "position").collect():
-        rules.setdefault(r.dataflow_id, []).append(
-            ColumnRule(r.position, r.name, r.target, r.type, r.transform, bool(r.compare_enabled),
-                       r.normalize if has_value_placeholder(r.normalize) else None, r.tolerance)
-        )
     keys: dict = {}
-    for r in key_rules(subset).orderBy("dataflow_id", "position").collect():
-        keys.setdefault(r.dataflow_id, []).append((r.source, r.target))
     quality: dict = {}
-    for r in expectation_rules(subset).collect():
-        quality.setdefault(r.dataflow_id, []).append(Expectation(r.action, r.rule_name, r.predicate))
+    for r in rows:
+        rules[r.dataflow_id] = [
+            ColumnRule(i, x.name, x.target, x.type, x.transform, bool(x.compare_enabled),
+                       x.normalize if has_value_placeholder(x.normalize) else None, x.tolerance)
+            for i, x in enumerate(r._rules or [])
+        ]
+        keys[r.dataflow_id] = [(k.source, k.target) for k in (r._keys or [])]
+        quality[r.dataflow_id] = [Expectation(e.action, e.rule_name, e.predicate) for e in (r._quality or [])]
     out = []
     for r in rows:
         out.append(

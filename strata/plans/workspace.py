@@ -29,7 +29,8 @@ class Workspace:
     ) -> "Workspace":
         """Pin UTC and open a store over ``data_dir`` (given tables) and ``root`` (written ones)."""
         use_utc(spark)
-        return cls(spark, TableStore(spark, root or new_run_root(spark, label), data_dir), **kw)
+        fresh = root is None
+        return cls(spark, TableStore(spark, root or new_run_root(spark, label), data_dir, fresh=fresh), **kw)
 
     def specs(self) -> DataFrame:
         return self.store.read(self.spec_table)

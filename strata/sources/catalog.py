@@ -67,11 +67,12 @@ class TableStore:
     so a merge "in place" reads the input the first time and its own output afterwards.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs.rstrip("/") if inputs else None
-        self._cache: list | None = None
+        # a store under a folder this run just named has no commits to read
+        self._cache: list | None = [] if fresh else None
 
     # -- paths and log ------------------------------------------------------------------
     def table_dir(self, name: str) -> str:
