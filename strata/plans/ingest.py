@@ -145,9 +145,13 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
     """
     transformed = apply_rules(bronze, spec.rules)
     rules = list(spec.expectations)
+    _, silver_cluster = layer_clustering(spec, list(bronze.columns), list(transformed.columns))
+    if silver_cluster:
+        # Range-partition before the metrics are observed: the range bounds are sampled by a
+        # separate job, which must not pass through the observation and count rows twice.
+        transformed = transformed.repartitionByRange(*[F.col(f"`{c}`") for c in silver_cluster])
     observed, obs = observe_rules(transformed, rules, f"quality-{spec.dataflow_id}-{new_id()}")
     silver = keep_valid(observed, spec.rules_for("drop"))
-    _, silver_cluster = layer_clustering(spec, list(bronze.columns), list(transformed.columns))
     holder: dict = {}
 
     def audit() -> None:
@@ -160,7 +164,7 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
     try:
         ws.store.write(
             silver, spec.silver_table, "overwrite", cluster_by=silver_cluster,
-            properties=provenance(spec, ws.engine_version, ws.environment), audit=audit,
+            properties=provenance(spec, ws.engine_version, ws.environment), audit=audit, partitioned=True,
         )
     finally:
         if "rows" in holder and holder["rows"]:

@@ -169,19 +169,22 @@ class TableStore:
         properties: Mapping[str, str] | None = None,
         audit: Callable[[], None] | None = None,
         batch_id: int | None = None,
+        partitioned: bool = False,
     ) -> Commit:
         """Write ``df`` as the next version (``overwrite``) or into the current one (``append``).
 
         ``cluster_by`` range-partitions and sorts the rows so that files hold narrow, ordered
         ranges of those columns (readers skip files by their min/max statistics).  ``audit``
         runs after the data is written and before the commit; if it raises, nothing is
-        committed and the previous version stays current.
+        committed and the previous version stays current.  ``partitioned`` says the rows are
+        already range-partitioned by ``cluster_by`` (only the in-file sort is left to do).
         """
         cols = list(cluster_by)
         if cols:
-            df = df.repartitionByRange(*[F.col(f"`{c}`") for c in cols]).sortWithinPartitions(
-                *[F.col(f"`{c}`") for c in cols]
-            )
+            keys = [F.col(f"`{c}`") for c in cols]
+            if not partitioned:
+                df = df.repartitionByRange(*keys)
+            df = df.sortWithinPartitions(*keys)
         head = self.current(name)
         if mode == "append" and head is not None:
             path, version = head.path, head.version
