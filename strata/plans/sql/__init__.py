@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, one file per job.
+"""DuckDB statements of what some jobs return, one file per job.
 
 Each file computes a job's documented result directly over the given tables, registered as
 views under their own names.  The tests compare the Spark jobs with these statements.
