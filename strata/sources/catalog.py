@@ -201,6 +201,10 @@ class TableStore:
         if audit is not None:
             audit()
         commit = Commit(version, path, mode, props, tuple(cols), batch_id)
+        unchanged = head is not None and (path, props, tuple(cols)) == (head.path, head.properties, head.cluster_by)
+        if mode == "append" and unchanged and batch_id is None and audit is None:
+            # rows appended to the current version are visible as written; the log has nothing new
+            return commit
         self._commit(name, commit)
         return commit
 
