@@ -161,3 +161,48 @@ def suggest_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", F.coalesce(choice, F.lit("string")).alias("suggested_type"),
         F.coalesce("values_checked", F.lit(0)).cast("bigint").alias("values_checked"),
     )
+
+
+def null_rate_drift(df: DataFrame, stamp: str, since, threshold: float = 0.05) -> DataFrame:
+    """Per column: null rates of rows stamped after ``since`` against the earlier rows, one scan.
+
+    ``null_rate_change`` is recent minus earlier (NULL when a side has no rows); a column is
+    flagged when its null rate rose by more than ``threshold``.
+    """
+    recent = F.col(quote_name(stamp)) > F.lit(since)
+    cols = [c for c in df.columns if c != stamp]
+    aggs = [F.count_if(recent).alias("_rr"), F.count_if(~recent | recent.isNull()).alias("_er")]
+    for i, c in enumerate(cols):
+        aggs += [F.count_if(recent & _q(c).isNull()).alias(f"rn{i}"),
+                 F.count_if((~recent | recent.isNull()) & _q(c).isNull()).alias(f"en{i}")]
+    stats = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_er").alias("earlier_rows"),
+                 (F.col(f"en{i}") / F.nullif(F.col("_er"), F.lit(0))).alias("earlier_null_rate"),
+                 F.col("_rr").alias("recent_rows"),
+                 (F.col(f"rn{i}") / F.nullif(F.col("_rr"), F.lit(0))).alias("recent_null_rate"))
+        for i, c in enumerate(cols)
+    ])
+    out = stats.select(F.inline(rows))
+    change = F.col("recent_null_rate") - F.col("earlier_null_rate")
+    return out.withColumn("null_rate_change", change).withColumn(
+        "flagged", F.coalesce(change > F.lit(threshold), F.lit(False))
+    )
+
+
+def quantile_outliers(df: DataFrame, value: str, group, low: float = 0.01, high: float = 0.99,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Rows whose value is negative or outside its group's [low, high] quantile band.
+
+    Bands come from one ``percentile_approx`` aggregation (one row per group) joined back.
+    """
+    g = group.alias("_g")
+    bands = df.where(_q(value).isNotNull()).groupBy(g).agg(
+        F.percentile_approx(_q(value), [low, high], accuracy).alias("_b")
+    ).select("_g", F.col("_b")[0].alias("lower_bound"), F.col("_b")[1].alias("upper_bound"))
+    rows = df.where(_q(value).isNotNull()).withColumn("_g", group)
+    j = rows.join(bands, rows["_g"].eqNullSafe(bands["_g"])).drop(bands["_g"])
+    reason = (F.when(_q(value) < 0, F.lit("negative"))
+              .when(_q(value) < F.col("lower_bound"), F.lit("below_band"))
+              .when(_q(value) > F.col("upper_bound"), F.lit("above_band")))
+    return j.withColumn("reason", reason).where(F.col("reason").isNotNull())

@@ -72,3 +72,24 @@ def silver_column_type_suggestions(spark, data_dir: str) -> DataFrame:
     spec = load_entity_specs(ws.specs(), "partner_feed", "partner_orders")[0]
     bronze = bronze_rows(ws.store.read("landed_files"), spec.select_columns)
     return ops.suggest_types(bronze, list(spec.select_columns))
+
+
+def column_null_drift_opportunity(spark, data_dir: str, window_days: int = 30, threshold: float = 0.05) -> DataFrame:
+    """Null rates of every opportunity column in the last ``window_days`` of SystemModstamp
+    against the earlier rows; flags columns whose null rate rose by more than ``threshold``."""
+    import datetime as _dt
+
+    ws = Workspace.open(spark, data_dir, label="profile")
+    rows = ws.store.read("crm_opportunity")
+    latest = rows.agg(F.max("SystemModstamp")).first()[0]
+    since = (latest or _dt.datetime(1970, 1, 1)) - _dt.timedelta(days=window_days)
+    return ops.null_rate_drift(rows, "SystemModstamp", since, threshold)
+
+
+def opportunity_amount_outliers(spark, data_dir: str) -> DataFrame:
+    """Opportunity rows with a negative amount or one outside its currency's 1st-99th percentile band."""
+    ws = Workspace.open(spark, data_dir, label="profile")
+    cur = F.upper(F.trim(F.col("CurrencyIsoCode")))
+    out = ops.quantile_outliers(ws.store.read("crm_opportunity"), "Amount", cur)
+    return out.select(F.col("Id").alias("opportunity_id"), "SystemModstamp", F.col("_g").alias("currency"),
+                      F.col("Amount").alias("amount"), "lower_bound", "upper_bound", "reason")

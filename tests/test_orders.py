@@ -82,3 +82,24 @@ def test_first_arrivals_keep_the_earliest_copy(spark):
     got = sorted(((r.status or ""), r.first_file_path, r.first_line_no, r.copies)
                  for r in ops.first_arrivals(lines, ["order_ref", "status"]).collect())
     assert got == [("", "a", 1, 2), ("paid", "c", 5, 3)]  # a JSON null and an absent key are the same
+
+
+def test_quantile_outliers_flag_exactly_the_rows_outside_their_band(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.profile import quantile_outliers
+
+    rnd = random.Random(2)
+    rows = [(f"o{i}", rnd.choice(["usd", "EUR ", None]), rnd.choice([None, -5.0] + [float(rnd.randrange(10000))] * 8))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "Id string, cur string, Amount double")
+    out = quantile_outliers(df, "Amount", F.upper(F.trim(F.col("cur")))).collect()
+    flagged = {r.Id for r in out}
+    bands = {r._g: (r.lower_bound, r.upper_bound) for r in out}
+    for g, (lo, hi) in bands.items():
+        values = sorted(a for _, c, a in rows if a is not None and (c.strip().upper() if c else None) == g)
+        for q, v in ((0.01, lo), (0.99, hi)):
+            assert v in values and abs(values.index(v) - q * len(values)) <= 0.01 * len(values) + 1
+        for i, c, a in rows:
+            if a is not None and (c.strip().upper() if c else None) == g:
+                assert (i in flagged) == (a < 0 or a < lo or a > hi)
