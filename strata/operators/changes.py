@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import quote_name
 from strata.operators.quality import keep_valid
+from strata.operators.sequence import with_next
 from strata.operators.transform import apply_rules
 
 
@@ -45,6 +46,9 @@ def current_rows(df: DataFrame, key: str, order: Sequence[str], deleted: str | N
 def scd2_history(df: DataFrame, key: str, stamp: str, columns: Sequence[str]) -> DataFrame:
     """One row per distinct version: validity interval [stamp, next stamp) and a current flag.
 
+    The next stamp comes from :func:`~strata.operators.sequence.with_next` (bucketed, so a
+    record with a huge number of versions is not sorted in one task).
+
     Rows of a key with an equal stamp are one version (so exact repeats count once); the
     version's values come from the greatest of its rows.
     """
@@ -53,11 +57,14 @@ def scd2_history(df: DataFrame, key: str, stamp: str, columns: Sequence[str]) ->
         .groupBy(_q(key).alias(key), _q(stamp).alias(stamp))
         .agg(F.max(F.struct(*[_q(c) for c in columns])).alias("_m"))
     )
-    w = Window.partitionBy(_q(key)).orderBy(_q(stamp))
-    nxt = F.lead(_q(stamp)).over(w)
-    return versions.select(
-        _q(key), _q(stamp).alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
-        *[F.col("_m")[c].alias(c) for c in columns],
+    flat = versions.select(_q(key), _q(stamp).alias("valid_from"), *[F.col("_m")[c].alias(c) for c in columns])
+    timed = with_next(flat.where(F.col("valid_from").isNotNull()), key, ["valid_from"], ["valid_from"])
+    untimed = flat.where(F.col("valid_from").isNull()).select(
+        "*", F.lit(None).cast("timestamp").alias("next_valid_from"), F.lit(False).alias("has_next")
+    )
+    return timed.unionByName(untimed).select(
+        _q(key), "valid_from", F.col("next_valid_from").alias("valid_to"), (~F.col("has_next")).alias("is_current"),
+        *[_q(c) for c in columns],
     )
 
 
