@@ -218,6 +218,22 @@ class TableStore:
         self._commit(name, Commit(version, path, "stream", dict(properties or {}), ()))
         return path
 
+    def write_batch(
+        self, df: DataFrame, name: str, batch_id: int, properties: Mapping[str, str] | None = None
+    ) -> None:
+        """Idempotent append of one stream micro-batch.
+
+        The batch gets its own folder inside the table's stream folder, overwritten if the batch
+        is replayed after a failure, and is then committed with its id; a committed batch is
+        skipped.  Readers see each batch's rows once.
+        """
+        if batch_id in self.committed_batches(name):
+            return
+        path = self.reserve_stream_path(name, properties)
+        df.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+        head = self.current(name)
+        self._commit(name, Commit(head.version, path, "stream", dict(head.properties), (), batch_id))
+
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         head = self.current(name)
         if head is None:

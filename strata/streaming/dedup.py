@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from strata.operators.orders import first_arrivals
 from strata.sources.catalog import TableStore
 from strata.sources.landing import read_landing
-from strata.streaming.bronze import write_batch
 
 
 def dedup_stream(
@@ -43,7 +42,7 @@ def dedup_stream(
             emitted = store.read(out_table).select(*[F.col(c).alias(f"_e_{c}") for c in cols])
             cond = [firsts[c].eqNullSafe(emitted[f"_e_{c}"]) for c in cols]
             firsts = firsts.join(emitted, cond, "left_anti")
-        write_batch(store, out_table, firsts, batch_id)
+        store.write_batch(firsts, out_table, batch_id)
 
     query = (
         lines.writeStream.foreachBatch(process)
