@@ -1,7 +1,7 @@
 """Profiles and sketches of landed tables: cheap, mergeable summaries for volume monitoring,
 outlier rules and skew detection.
 
-Sketch aggregates (HyperLogLog++ for distinct counts, the Greenwald-Khanna summary behind
+Sketch aggregates (HyperLogLog for distinct counts, the Greenwald-Khanna summary behind
 ``percentile_approx``, a frequent-items sketch for heavy keys) combine map-side and keep
 bounded memory per group, so they cost one scan whatever the data size.
 """
@@ -59,9 +59,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates of several columns in one scan."""
-    agg = df.agg(*[F.approx_count_distinct(_q(c), rsd).alias(f"e{i}") for i, c in enumerate(columns)])
+def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct-count estimates of several columns in one scan.
+
+    DataSketches HLL sketches with 2^14 buckets (relative standard error about 0.8%); the
+    sketches merge map-side and are independent of row order, so the same input gives the same
+    estimate.
+    """
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_q(c), lg_config_k)).alias(f"e{i}")
+                   for i, c in enumerate(columns)])
     return agg.select(
         F.inline(
             F.array(

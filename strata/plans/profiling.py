@@ -23,7 +23,7 @@ def column_profile_opportunity(spark, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark, data_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates of the key and reference columns."""
+    """HyperLogLog distinct-count estimates of the key and reference columns."""
     ws = Workspace.open(spark, data_dir, label="profile")
     frames = [ops.approx_distinct(ws.store.read(t), t, cols) for t, cols in DISTINCT_COLUMNS.items()]
     out = frames[0]
