@@ -74,21 +74,13 @@ def partner_feed_key_evolution(spark, data_dir: str) -> DataFrame:
 def partner_orders_late_events(spark, data_dir: str) -> DataFrame:
     """Events that arrived behind the two-hour event-time watermark of their file."""
     _, spec, lines = _open(spark, data_dir)
-    events = ops.typed_events(lines, spec)
-    return ops.late_events(events, ops.file_watermarks(events))
+    return ops.late_arrivals(lines, spec)
 
 
 def partner_orders_hourly_paid(spark, data_dir: str) -> DataFrame:
     """Paid orders per UTC hour and currency, leaving out events behind the watermark."""
     _, spec, lines = _open(spark, data_dir)
-    marks = ops.file_watermarks(ops.typed_events(lines, spec))
-    paid = ops.deduplicated_events(lines, spec).where(
-        (F.col("status") == "paid") & F.col("event_time").isNotNull() & F.col("amount").isNotNull()
-    )
-    on_time = paid.join(marks.drop("file_modified_at"), "file_path", "left").where(
-        F.col("watermark_at").isNull() | (F.col("event_time") >= F.col("watermark_at"))
-    )
-    return ops.hourly_totals(on_time)
+    return ops.hourly_paid(lines, spec)
 
 
 def partner_orders_dedup(spark, data_dir: str) -> DataFrame:

@@ -96,3 +96,25 @@ def test_latest_state_is_the_same_however_files_are_batched(spark, sf001):
     by_order = {r[0]: r for r in expected}
     assert by_order[1][4] == "paid" and by_order[1][6] == 3  # latest by event time, all three events counted
     assert by_order[3][2] is None  # an amount that is not a number reads as NULL
+
+
+def test_paid_windows_stream_equals_the_batch_answer(spark, sf001):
+    from strata.operators.orders import hourly_paid, late_arrivals
+    from strata.streaming.windows import hourly_from_stream, late_from_stream, paid_windows_stream
+
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    _land(folder, "w/a.json", [_event(1, "paid", 0), _event(2, "paid", 300), _event(3, "created", 301)], 10)
+    _land(folder, "w/b.json", [_event(4, "paid", 100), _event(5, "paid", 200)], 20)  # 4 is late: behind 300 - 120
+    _land(folder, "w/c.json", [_event(1, "paid", 0), _event(6, "PAID ", 310, amount="7")], 30)  # 1 re-delivered
+    lines = read_landing(spark, folder, "json", logical_root=SPEC_PATH)
+    for per_trigger in (1, 100):
+        ws = _workspace(spark, sf001, folder)
+        spec = partner.partner_spec(ws)
+        paid_windows_stream(spark, ws.store, folder, spec, ws.checkpoint_dir("windows"), logical_root=SPEC_PATH,
+                            max_files_per_trigger=per_trigger)
+        got = sorted(tuple(r) for r in hourly_from_stream(ws.store).collect())
+        assert got == sorted(tuple(r) for r in hourly_paid(lines, spec).collect()), per_trigger
+        late = sorted(tuple(r) for r in late_from_stream(ws.store).collect())
+        assert late == sorted(tuple(r) for r in late_arrivals(lines, spec).collect()), per_trigger
+        assert sorted((r[0].rsplit("/", 1)[-1], r[2]) for r in late) == [("b.json", 4), ("c.json", 1)]
+        assert sum(r[3] for r in got) == 4  # orders 1, 2, 5, 6 paid on time; the copy of 1 counts once
