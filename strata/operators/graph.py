@@ -5,8 +5,10 @@
   accounts still unresolved after log2(N) + 2 rounds lie on or lead into a cycle.
 * Duplicate clusters: min-label propagation over the bipartite graph of accounts and their
   match keys.  Each round every key takes the least label among its accounts (a grouped
-  aggregation, combined map-side, so a key shared by a huge group is cheap) and every account
-  the least label among its keys.  No pairs of accounts are ever formed.
+  aggregation, combined map-side, so a key shared by a huge group is cheap), every account
+  the least label among its keys, and then its label's label (pointer jumping), so long
+  chains of links converge in logarithmically many rounds.  No pairs of accounts are ever
+  formed.
 
 Each round's state is checkpointed to the session's checkpoint folder to cut the lineage.
 """
@@ -69,10 +71,14 @@ def connected_by_keys(memberships: DataFrame) -> DataFrame:
     while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("pl"))
-        nxt = labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("_changed"),
+        moved = labels.join(proposed, "id", "left").select(
+            "id", "label", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("_new")
         )
+        # shortcut: an id takes its label's label (labels only decrease, so it stays in the component)
+        hop = moved.select(F.col("id").alias("_lid"), F.col("_new").alias("_ll"))
+        nxt = moved.join(hop, F.col("_new") == F.col("_lid"), "left").select(
+            "id", F.least(F.col("_new"), F.coalesce(F.col("_ll"), F.col("_new"))).alias("label"), F.col("label").alias("_old")
+        ).select("id", "label", (F.col("label") < F.col("_old")).alias("_changed"))
         nxt = cut_lineage(nxt)
         changed = nxt.where("_changed").limit(1).count() > 0
         labels = nxt.drop("_changed")

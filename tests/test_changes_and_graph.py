@@ -152,3 +152,11 @@ def test_duplicate_clusters_normalize_names_and_hosts(spark, sf001):
     assert key == " ".join(unicodedata.normalize("NFKC", "STRASSE GmbH").casefold().split())
     assert got == {"0010": ("0010", 3), "0011": ("0010", 3), "0012": ("0010", 3),
                    "0013": ("0013", 2), "0014": ("0013", 2)}
+
+
+def test_connected_by_keys_on_a_long_chain(spark):
+    # a chain of 200 ids where each consecutive pair shares one key
+    pairs = [(f"id{i:04d}", f"k{i}") for i in range(200)] + [(f"id{i + 1:04d}", f"k{i}") for i in range(199)]
+    pairs += [("lone", "solo")]
+    got = {r.id: r.label for r in connected_by_keys(spark.createDataFrame(pairs, "id string, key string")).collect()}
+    assert got == _clusters_brute(pairs)
