@@ -24,6 +24,7 @@ from strata.operators.quality import ExpectationFailed, keep_valid, metrics_rows
 from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, spec_status, version_refusals
 from strata.operators.transform import apply_rules, select_contract
 from strata.plans.workspace import Workspace, new_id, now_utc
+from strata.sources.catalog import cluster_rows
 from strata.streaming.bronze import land_file_stream
 
 PROVENANCE_KEYS = ("generated_by", "pf.dataflow_id", "pf.spec_version", "pf.framework_version", "pf.env")
@@ -149,7 +150,7 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
     if silver_cluster:
         # Range-partition before the metrics are observed: the range bounds are sampled by a
         # separate job, which must not pass through the observation and count rows twice.
-        transformed = transformed.repartitionByRange(*[F.col(f"`{c}`") for c in silver_cluster])
+        transformed = cluster_rows(transformed, silver_cluster)
     observed, obs = observe_rules(transformed, rules, f"quality-{spec.dataflow_id}-{new_id()}")
     silver = keep_valid(observed, spec.rules_for("drop"))
     holder: dict = {}

@@ -54,6 +54,22 @@ class Commit:
     batch_id: int | None = None
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for a clustered write: about one per input split, at least the shuffle setting.
+
+    The input is split by ``spark.sql.files.maxPartitionBytes``, so clustered output files stay
+    near that size however large the table grows (planning only; no job runs).
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
+def cluster_rows(df: DataFrame, columns) -> DataFrame:
+    """Range-partition by the cluster columns into input-sized partitions."""
+    keys = [F.col(f"`{c}`") for c in columns]
+    return df.repartitionByRange(range_partitions(df), *keys)
+
+
 def _missing_path(exc: AnalysisException) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
@@ -183,7 +199,7 @@ class TableStore:
         if cols:
             keys = [F.col(f"`{c}`") for c in cols]
             if not partitioned:
-                df = df.repartitionByRange(*keys)
+                df = cluster_rows(df, cols)
             df = df.sortWithinPartitions(*keys)
         head = self.current(name)
         if mode == "append" and head is not None:
