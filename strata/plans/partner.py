@@ -133,7 +133,8 @@ def stream_dedup(ws: Workspace, landing_path: str, file_format: str = "json", ta
     dedup_stream(ws.spark, ws.store, landing_path, spec.select_columns, table, ws.checkpoint_dir(table),
                  file_format=file_format, logical_root=logical)
     landed = read_landing(ws.spark, landing_path, file_format, logical_root=logical)
-    return with_copies(ws.store.read(table), bronze_rows(landed, spec.select_columns), spec.select_columns)
+    emitted = ws.store.read(table).drop("_day")
+    return with_copies(emitted, bronze_rows(landed, spec.select_columns), spec.select_columns)
 
 
 def stream_latest_status(ws: Workspace, landing_path: str, file_format: str = "json",

@@ -2,7 +2,9 @@
 
 Each micro-batch keeps the first arrival of every distinct event it holds, removes events
 already emitted by earlier batches (a NULL-safe anti-join on all contract columns against the
-output table) and appends the rest in its own batch folder.  The stream checkpoint plus the
+output rows of the days the batch holds — a re-delivered event has the same time text, and
+rows are stored sorted by day so Parquet statistics skip the others) and appends the rest in
+its own batch folder.  The stream checkpoint plus the
 per-batch commit make a replayed batch a no-op, so an event is never emitted twice.  Files are
 consumed oldest first, so the first emission is the first arrival.
 """
@@ -19,6 +21,11 @@ from strata.sources.catalog import TableStore
 from strata.sources.landing import read_landing
 
 
+def _day(column: str):
+    """The first ten characters of an event's time text: the day in every ISO form."""
+    return F.substring(F.col(column), 1, 10)
+
+
 def dedup_stream(
     spark: SparkSession,
     store: TableStore,
@@ -29,7 +36,10 @@ def dedup_stream(
     file_format: str = "json",
     logical_root: str | None = None,
     max_files_per_trigger: int | None = 1000,
+    day_column: str = "event_time",
 ) -> None:
+    """Append first arrivals of not yet emitted events to ``out_table`` (with a ``_day`` column
+    used to narrow later look-ups to the days a micro-batch holds)."""
     lines = read_landing(spark, landing_path, file_format, stream=True,
                          max_files_per_trigger=max_files_per_trigger, logical_root=logical_root)
     cols = list(contract)
@@ -37,12 +47,17 @@ def dedup_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches(out_table):
             return
-        firsts = first_arrivals(batch, cols).drop("copies")
+        firsts = first_arrivals(batch, cols).drop("copies").withColumn("_day", _day(day_column))
         if store.is_written(out_table) and store.current(out_table).batch_id is not None:
-            emitted = store.read(out_table).select(*[F.col(c).alias(f"_e_{c}") for c in cols])
+            # a re-delivered event carries the same text, so only the batch's days can match
+            days = [r._day for r in firsts.select("_day").distinct().collect()]
+            same_day = F.col("_day").isin(*[d for d in days if d is not None])
+            if None in days:
+                same_day = same_day | F.col("_day").isNull()
+            emitted = store.read(out_table).where(same_day).select(*[F.col(c).alias(f"_e_{c}") for c in cols])
             cond = [firsts[c].eqNullSafe(emitted[f"_e_{c}"]) for c in cols]
             firsts = firsts.join(emitted, cond, "left_anti")
-        store.write_batch(firsts, out_table, batch_id)
+        store.write_batch(firsts.sortWithinPartitions("_day"), out_table, batch_id)
 
     query = (
         lines.writeStream.foreachBatch(process)
