@@ -74,12 +74,17 @@ def paid_windows_stream(
             marks = marks.persist()
             store.write_batch(late_events(events, marks).select("*", tag), late_t, batch_id)
 
-            firsts = first_arrivals(batch, contract)
+            firsts = first_arrivals(batch, contract).withColumn("_day", F.substring("event_time", 1, 10))
             seen = _before(store, seen_t, batch_id)
             if seen is not None:
-                seen = seen.select(*[F.col(c).alias(f"_s_{c}") for c in contract])
+                # a re-delivered event has the same time text: only the batch's days can match
+                days = [r._day for r in firsts.select("_day").distinct().collect()]
+                same_day = F.col("_day").isin(*[d for d in days if d is not None])
+                if None in days:
+                    same_day = same_day | F.col("_day").isNull()
+                seen = seen.where(same_day).select(*[F.col(c).alias(f"_s_{c}") for c in contract])
                 firsts = firsts.join(seen, [firsts[c].eqNullSafe(seen[f"_s_{c}"]) for c in contract], "left_anti")
-            store.write_batch(firsts.select(*contract, tag), seen_t, batch_id)
+            store.write_batch(firsts.select(*contract, "_day", tag).sortWithinPartitions("_day"), seen_t, batch_id)
             arrived = firsts.select(
                 *contract, F.col("first_file_path").alias("file_path"), F.col("first_line_no").alias("line_no"),
                 F.col("first_file_modified_at").alias("file_modified_at"),
