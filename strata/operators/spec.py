@@ -258,6 +258,7 @@ class EntitySpec:
     spec_version: int | None
     min_version: str | None
     active: bool = True
+    allowed: bool = True  # this engine may run the spec (version gate)
 
     @property
     def bronze_table(self) -> str | None:
@@ -288,9 +289,13 @@ class EntitySpec:
 
 
 def load_entity_specs(
-    specs: DataFrame, group: str | None = None, entity: str | None = None, include_inactive: bool = False
+    specs: DataFrame, group: str | None = None, entity: str | None = None, include_inactive: bool = False,
+    engine_version: str = ENGINE_VERSION,
 ) -> list[EntitySpec]:
-    """Collect the specs of a group as objects, ordered by dataflow_id (spec rows are few)."""
+    """Collect the specs of a group as objects, ordered by dataflow_id (spec rows are few).
+
+    Rules, keys, expectations and the version gate come from one Spark job.
+    """
     rows_df = specs if include_inactive else active_specs(specs)
     if group is not None:
         rows_df = rows_df.where(F.col("dataflow_group") == F.lit(group))
@@ -298,7 +303,8 @@ def load_entity_specs(
         rows_df = rows_df.where(F.col("entity") == F.lit(entity))
     rows = (
         rows_df.select("*", rules_array().alias("_rules"), keys_array().alias("_keys"),
-                       expectations_array().alias("_quality"))
+                       expectations_array().alias("_quality"),
+                       version_allowed(F.col("framework_min_version"), engine_version).alias("_allowed"))
         .orderBy("dataflow_id")
         .collect()
     )
@@ -334,6 +340,7 @@ def load_entity_specs(
                 spec_version=r.spec_version,
                 min_version=r.framework_min_version,
                 active=bool(r.is_active),
+                allowed=bool(r._allowed),
             )
         )
     return out

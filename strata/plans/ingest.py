@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata import GENERATOR
 from strata.operators.quality import ExpectationFailed, keep_valid, metrics_rows, observe_rules
-from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, spec_status, version_refusals
+from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, spec_status
 from strata.operators.transform import apply_rules, select_contract
 from strata.plans.workspace import Workspace, new_id, now_utc
 from strata.sources.catalog import cluster_rows
@@ -208,13 +208,13 @@ def report_tombstones(ws: Workspace, group: str, run_id: str | None) -> list:
 def ingest_group(ws: Workspace, group: str, run_id: str | None = None, stop_on_error: bool = True) -> list:
     """Ingest every active entity of ``group``; returns one :class:`EntityOutcome` per entity."""
     run_id = run_id or new_id()
-    specs = ws.specs()
     report_tombstones(ws, group, run_id)
-    refused = version_refusals(specs, group, ws.engine_version)
+    group_specs = load_entity_specs(ws.specs(), group, engine_version=ws.engine_version)
+    refused = [s.dataflow_id for s in group_specs if not s.allowed]
     if refused:
         raise VersionBlocked(f"group {group!r} needs a newer engine than {ws.engine_version}: {refused}")
     outcomes = []
-    for spec in load_entity_specs(specs, group):
+    for spec in group_specs:
         try:
             outcomes.append(ingest_entity(ws, spec, run_id))
         except Exception as exc:
