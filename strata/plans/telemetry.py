@@ -69,14 +69,27 @@ def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type:
     return ws.store.read(runs_table).where(F.col("run_id") == run_id)
 
 
+def bronze_view(ws: Workspace, spec) -> DataFrame | None:
+    """The entity's bronze: the table if it exists, else — for a snapshot-fed entity — the raw
+    table narrowed to the contract, which is exactly what landing would write."""
+    from strata.operators.transform import select_contract
+
+    if spec.bronze_table and ws.store.exists(spec.bronze_table):
+        return ws.store.read(spec.bronze_table)
+    if spec.source_format == "delta" and spec.lands_bronze() and ws.store.exists(spec.source_details["raw_table"]):
+        return select_contract(ws.store.read(spec.source_details["raw_table"]), spec.select_columns)
+    return None
+
+
 def observed_marks(ws: Workspace, group: str, run_id: str) -> DataFrame:
     """High-water marks of the group's active entities that declare a cursor and have bronze."""
     frames = []
     for spec in load_entity_specs(ws.specs(), group):
-        if not (spec.cursor_column and spec.bronze_table and ws.store.exists(spec.bronze_table)):
+        bronze = bronze_view(ws, spec) if spec.cursor_column else None
+        if bronze is None:
             continue
         frames.append(
-            _hwm(ws.store.read(spec.bronze_table), spec.cursor_column).where(F.col("last_value").isNotNull()).select(
+            _hwm(bronze, spec.cursor_column).where(F.col("last_value").isNotNull()).select(
                 F.lit(group).alias("source"), F.lit(spec.entity).alias("entity"),
                 F.lit(spec.cursor_column).alias("cursor_column"), "last_value",
                 F.lit(run_id).alias("last_run_id"), F.lit(now_utc()).alias("updated_at"),
@@ -90,15 +103,6 @@ def observed_marks(ws: Workspace, group: str, run_id: str) -> DataFrame:
     return out
 
 
-def _land_owned_bronze(ws: Workspace, group: str) -> None:
-    """Snapshot-fed entities land their bronze so that their marks can be observed."""
-    from strata.plans.ingest import land_snapshot
-
-    for spec in load_entity_specs(ws.specs(), group):
-        if spec.source_format == "delta" and spec.lands_bronze():
-            land_snapshot(ws, spec)
-
-
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of given tables
 # ---------------------------------------------------------------------------------------
@@ -116,14 +120,12 @@ def run_log_crm_core(spark, data_dir: str, run_id: str | None = None, trigger_ty
 def high_water_mark(spark, data_dir: str) -> DataFrame:
     """Each crm_core entity's observed high-water mark over its bronze, as text."""
     ws = Workspace.open(spark, data_dir, label="marks")
-    _land_owned_bronze(ws, "crm_core")
     return observed_marks(ws, "crm_core", new_id()).select("source", "entity", "cursor_column", "last_value")
 
 
 def watermark_upsert(spark, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Stored marks merged with the newly observed ones; written back as the marks table."""
     ws = Workspace.open(spark, data_dir, label="marks")
-    _land_owned_bronze(ws, "crm_core")
     merged = upsert_marks(ws.store.read(MARKS), observed_marks(ws, "crm_core", run_id or new_id()))
     ws.store.write(merged, MARKS, "overwrite")
     return ws.store.read(MARKS)
@@ -132,7 +134,6 @@ def watermark_upsert(spark, data_dir: str, run_id: str | None = None) -> DataFra
 def watermark_regression(spark, data_dir: str) -> DataFrame:
     """Entities whose newly observed mark is earlier than the stored one."""
     ws = Workspace.open(spark, data_dir, label="marks")
-    _land_owned_bronze(ws, "crm_core")
     return mark_regressions(ws.store.read(MARKS), observed_marks(ws, "crm_core", new_id()))
 
 
