@@ -118,3 +118,12 @@ def test_paid_windows_stream_equals_the_batch_answer(spark, sf001):
         assert late == sorted(tuple(r) for r in late_arrivals(lines, spec).collect()), per_trigger
         assert sorted((r[0].rsplit("/", 1)[-1], r[2]) for r in late) == [("b.json", 4), ("c.json", 1)]
         assert sum(r[3] for r in got) == 4  # orders 1, 2, 5, 6 paid on time; the copy of 1 counts once
+
+
+def test_an_empty_landing_folder_leaves_readable_empty_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    ws = _workspace(spark, sf001, folder)
+    bronze = partner.stream_bronze(ws, folder)
+    assert bronze.count() == 0 and bronze.columns == list(partner.partner_spec(ws).select_columns)
+    _land(folder, "late/a.json", FILE2, 5)
+    assert partner.stream_bronze(ws, folder).count() == 2
