@@ -160,3 +160,30 @@ def test_connected_by_keys_on_a_long_chain(spark):
     pairs += [("lone", "solo")]
     got = {r.id: r.label for r in connected_by_keys(spark.createDataFrame(pairs, "id string, key string")).collect()}
     assert got == _clusters_brute(pairs)
+
+
+def test_silver_merge_is_idempotent(spark, sf001):
+    ws = Workspace.open(spark, sf001)
+    spec = changes._spec(ws, "crm_core", "opportunity")
+    bronze = ws.store.read(spec.bronze_table)
+    first = changes.merge_current_versions(ws, spec, bronze, ws.store.read(spec.silver_table))
+    ws.store.write(first, spec.silver_table, "overwrite")
+    once = sorted(tuple(r) for r in ws.store.read(spec.silver_table).collect())
+    again = changes.merge_current_versions(ws, spec, bronze, ws.store.read(spec.silver_table))
+    ws.store.write(again, spec.silver_table, "overwrite")
+    assert sorted(tuple(r) for r in ws.store.read(spec.silver_table).collect()) == once
+
+
+def test_mark_upsert_with_the_same_run_gives_the_same_rows(spark, sf001):
+    from strata.operators.telemetry import upsert_marks
+    from strata.plans import telemetry
+
+    ws = Workspace.open(spark, sf001)
+    observed = telemetry.observed_marks(ws, "crm_core", "run-7")
+    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS, "overwrite")
+    once = sorted(tuple(r)[:5] for r in ws.store.read(telemetry.MARKS).collect())
+    observed = telemetry.observed_marks(ws, "crm_core", "run-7")
+    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS, "overwrite")
+    assert sorted(tuple(r)[:5] for r in ws.store.read(telemetry.MARKS).collect()) == once
+    assert {(r[1], r[4]) for r in once if r[0] == "crm_core" and r[1] in ("opportunity", "account")} == {
+        ("opportunity", "run-7"), ("account", "run-7")}
