@@ -147,3 +147,12 @@ def test_validation_flags_defects(spark):
         ("c", "normalize_ignored"), ("c", "no_keys"),
         ("d", "version_blocked"),
     }
+
+
+def test_values_with_quotes_round_trip_as_columns(spark):
+    # a group and entity named with quotes and a backslash: values are columns, never SQL text
+    name = "o'brien \\ \"x\""
+    specs = specs_frame(spark, spec_row("q-1", group=name, entity=name), spec_row("q-2", group="other"))
+    got = [tuple(r) for r in ops.spec_status(specs, name, name).collect()]
+    assert got == [(name, "q-1", name, True)]
+    assert ops.active_specs(specs, name).count() == 1
