@@ -187,3 +187,15 @@ def test_mark_upsert_with_the_same_run_gives_the_same_rows(spark, sf001):
     assert sorted(tuple(r)[:5] for r in ws.store.read(telemetry.MARKS).collect()) == once
     assert {(r[1], r[4]) for r in once if r[0] == "crm_core" and r[1] in ("opportunity", "account")} == {
         ("opportunity", "run-7"), ("account", "run-7")}
+
+
+def test_backfill_restart_resumes_from_the_stored_mark(spark, sf001):
+    root = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    first = sorted(tuple(r) for r in changes.opportunity_cursor_backfill(spark, sf001, root=root).collect())
+    ws = Workspace.open(spark, sf001, root=root)
+    marks = ws.store.history(changes.MARKS)
+    mark = changes.stored_mark(ws, "crm_core", "opportunity")
+    latest = ws.store.read("crm_opportunity").agg({"SystemModstamp": "max"}).first()[0]
+    assert mark[1] == latest  # the mark ends at the newest row
+    again = sorted(tuple(r) for r in changes.opportunity_cursor_backfill(spark, sf001, root=root).collect())
+    assert again == first and len(Workspace.open(spark, sf001, root=root).store.history(changes.MARKS)) == len(marks)
