@@ -11,7 +11,9 @@ WITH opp AS (
 ), ptn AS (
   SELECT CAST(json_extract_string(line, '$.order_ref') AS BIGINT) AS order_id,
          lower(trim(json_extract_string(line, '$.status'))) AS status,
-         TRY_CAST(json_extract_string(line, '$.event_time') AS TIMESTAMPTZ) AS event_time
+         CASE WHEN regexp_matches(trim(json_extract_string(line, '$.event_time')), '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+              THEN TRY_CAST(trim(json_extract_string(line, '$.event_time')) AS TIMESTAMPTZ)
+              ELSE timezone('UTC', TRY_CAST(trim(json_extract_string(line, '$.event_time')) AS TIMESTAMP)) END AS event_time
   FROM obj
 )
 SELECT 'df-crm-0001' AS dataflow_id, 'warn' AS action, 'probability_in_range' AS rule_name,

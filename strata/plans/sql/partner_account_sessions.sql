@@ -13,7 +13,7 @@ WITH obj AS (
   SELECT file_path, file_modified_at, line_no, lines,
          CAST(order_ref AS BIGINT) AS order_id, trim(account_ref) AS account_id,
          TRY_CAST(amount AS DECIMAL(18,2)) AS amount, upper(trim(currency)) AS currency, lower(trim(status)) AS status,
-         TRY_CAST(event_time AS TIMESTAMPTZ) AS event_time,
+         CASE WHEN regexp_matches(trim(event_time), '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(trim(event_time) AS TIMESTAMPTZ) ELSE timezone('UTC', TRY_CAST(trim(event_time) AS TIMESTAMP)) END AS event_time,
          CAST(CASE WHEN coalesce(json_valid(lines), false) AND json_type(lines) = 'ARRAY' THEN json_array_length(lines) END AS INTEGER) AS line_count
   FROM bronze
 ), ranked AS (
@@ -24,7 +24,7 @@ WITH obj AS (
   SELECT file_path, file_modified_at, line_no, lines,
          CAST(order_ref AS BIGINT) AS order_id, trim(account_ref) AS account_id,
          TRY_CAST(amount AS DECIMAL(18,2)) AS amount, upper(trim(currency)) AS currency, lower(trim(status)) AS status,
-         TRY_CAST(event_time AS TIMESTAMPTZ) AS event_time
+         CASE WHEN regexp_matches(trim(event_time), '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(trim(event_time) AS TIMESTAMPTZ) ELSE timezone('UTC', TRY_CAST(trim(event_time) AS TIMESTAMP)) END AS event_time
   FROM ranked WHERE rn = 1
 ), ev AS (
   SELECT account_id, event_time, order_id,
