@@ -128,3 +128,16 @@ def test_observed_metrics_equal_a_separate_pass(spark):
     observed, obs = q.observe_rules(df.repartitionByRange("v"), rules, "t-observe")
     observed.sortWithinPartitions("v").write.format("noop").mode("overwrite").save()
     assert sorted(q.metrics_rows(rules, obs.get)) == sorted(tuple(r) for r in q.rule_metrics(df, rules).collect())
+
+
+def test_empty_bronze_builds_an_empty_silver_with_zero_metrics(spark):
+    row = spec_row("df-1", group="g", entity="thing", source_format="delta", source_details={"raw_table": "raw"},
+                   select_columns=["id", "v"], rules=[rule("id", "thing_id"), rule("v", "value", type_="int")],
+                   quality={"expect_or_drop": {"pos": "value > 0"}, "expect_or_fail": {"id": "thing_id IS NOT NULL"}},
+                   cluster_by=["thing_id"])
+    ws = _workspace(spark, [row], {"raw": spark.createDataFrame([], "id string, v int")})
+    (outcome,) = ingest.ingest_group(ws, "g")
+    assert (outcome.bronze_rows, outcome.silver_rows) == (0, 0)
+    assert ws.store.read("thing_silver").columns == ["thing_id", "value"]
+    metrics = {r.rule_name: (r.passed, r.failed) for r in ws.store.read(ingest.QUALITY_LOG).collect()}
+    assert metrics == {"pos": (0, 0), "id": (0, 0)}
