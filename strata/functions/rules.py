@@ -32,6 +32,7 @@ def fill_template(template: str, operand_sql: str) -> str:
 
 
 def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -41,6 +42,7 @@ def source_sql(name: str, transform: str | None) -> str:
 
 
 def sql_column(sql: str) -> Column:
+    """A column from Spark SQL expression text."""
     return F.expr(sql)
 
 

@@ -21,6 +21,7 @@ def version_parts(text: Column) -> Column:
 
 
 def engine_parts(engine_version: str) -> Column:
+    """The running engine's version as a literal array, read by the same rule as spec versions."""
     parts = []
     for p in engine_version.strip().split(".")[:3]:
         try:

@@ -63,6 +63,7 @@ def _robust_z(x: Column, median: Column, mad: Column) -> Column:
 
 
 def score(features: DataFrame, model: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Robust z-scores of volume step and duration for every run against its entity's model."""
     j = features.join(model, ENTITY, "left")
     vol = _robust_z(F.col("_vol"), F.col("vol_median"), F.col("vol_mad"))
     dur = _robust_z(F.col("_dur"), F.col("dur_median"), F.col("dur_mad"))

@@ -25,10 +25,12 @@ def is_json_object(line: Column) -> Column:
 
 
 def contract_struct(columns: Sequence[str]) -> str:
+    """A struct type of the contract columns, all read as text."""
     return "struct<" + ",".join(f"{quote_name(c)}:string" for c in columns) + ">"
 
 
 def parsed_fields(line: Column, columns: Sequence[str]) -> Column:
+    """The contract columns of a JSON line as text fields."""
     return F.from_json(line, contract_struct(columns))
 
 

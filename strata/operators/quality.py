@@ -32,6 +32,7 @@ def violation_counts(rules: Sequence) -> list[Column]:
 
 
 def metrics_rows(rules: Sequence, values: dict, dataflow_id: str | None = None) -> list[tuple]:
+    """(dataflow_id, action, rule_name, passed, failed) rows from observed violation counts."""
     total = values["_rows"]
     out = []
     for i, r in enumerate(rules):
@@ -98,6 +99,7 @@ def fail_violations(df: DataFrame, fail_rules: Sequence) -> int:
 
 
 def any_fail_column(fail_rules: Sequence) -> Column:
+    """True for a row that violates any of the fail rules."""
     any_bad = F.lit(False)
     for r in fail_rules:
         any_bad = any_bad | violated(r.predicate)

@@ -44,6 +44,7 @@ def failure_summary(runs: DataFrame) -> DataFrame:
 
 
 def duration_by_month(runs: DataFrame) -> DataFrame:
+    """Runs, mean and maximum duration per entity and UTC month of the start."""
     dur = seconds_between(F.col("finished_at"), F.col("started_at"))
     month = F.trunc(F.to_date("started_at"), "month")
     return runs.distinct().groupBy(*ENTITY, month.alias("month")).agg(
@@ -52,6 +53,7 @@ def duration_by_month(runs: DataFrame) -> DataFrame:
 
 
 def succeeded_with_counts(runs: DataFrame) -> DataFrame:
+    """Succeeded runs that counted their bronze."""
     return runs.where((F.col("state") == "succeeded") & F.col("bronze_count").isNotNull())
 
 

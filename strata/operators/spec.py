@@ -45,6 +45,7 @@ def spec_status(specs: DataFrame, group: str | None = None, entity: str | None =
 
 
 def active_specs(specs: DataFrame, group: str | None = None, entity: str | None = None) -> DataFrame:
+    """Spec rows with is_active true, optionally of one group or entity."""
     out = specs.where(is_active())
     if group is not None:
         out = out.where(F.col("dataflow_group") == F.lit(group))
@@ -86,6 +87,7 @@ def rules_array(specs_col: str = "column_transforms") -> Column:
 
 
 def keys_array(specs_col: str = "primary_keys") -> Column:
+    """array<struct<source, target>> of a spec's business-key pairs."""
     return F.from_json(_json_text(specs_col), KEYS_SCHEMA, FAILFAST)
 
 
@@ -135,6 +137,7 @@ def _rule_compared(cmp: Column) -> Column:
 
 
 def key_rules(specs: DataFrame) -> DataFrame:
+    """(dataflow_id, position, source, target) per business-key pair, 0-based in listed order."""
     parsed = specs.select(
         "dataflow_id", F.from_json(_json_text("primary_keys"), KEYS_SCHEMA, FAILFAST).alias("keys")
     )
@@ -218,6 +221,7 @@ def validate_specs(specs: DataFrame, engine_version: str = ENGINE_VERSION) -> Da
 
 @dataclass(frozen=True)
 class ColumnRule:
+    """One column rule: source name, target, SQL transform and compare options."""
     position: int
     name: str
     target: str
@@ -236,6 +240,7 @@ class ColumnRule:
 
 @dataclass(frozen=True)
 class Expectation:
+    """One quality rule: action (warn, drop or fail), name and SQL predicate."""
     action: str
     name: str
     predicate: str
@@ -243,6 +248,7 @@ class Expectation:
 
 @dataclass(frozen=True)
 class EntitySpec:
+    """Everything a job needs about one entity, collected from its spec row."""
     dataflow_id: str
     dataflow_group: str
     entity: str

@@ -13,6 +13,7 @@ from strata.plans.workspace import Workspace
 
 
 def current_accounts(ws: Workspace) -> DataFrame:
+    """One current row per account id (deleted ones kept)."""
     return latest_per_key(ws.store.read("crm_account"), "Id", VERSION_ORDER)
 
 

@@ -41,6 +41,7 @@ class ClusterColumnError(Exception):
 
 
 def provenance(spec: EntitySpec, engine_version: str, environment: str) -> dict:
+    """The spec's table properties with the provenance keys overriding them."""
     props = dict(spec.table_properties)
     props.update(
         {
@@ -97,6 +98,7 @@ def layer_clustering(spec: EntitySpec, bronze_cols: list, silver_cols: list) ->
 
 @dataclass
 class EntityOutcome:
+    """What ingesting one entity did: tables, whether bronze was landed, row counts, state."""
     dataflow_id: str
     entity: str
     bronze_table: str | None
@@ -179,6 +181,7 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
 
 
 def ingest_entity(ws: Workspace, spec: EntitySpec, run_id: str | None = None) -> EntityOutcome:
+    """Land (or read) one entity's bronze and build its silver."""
     landed = spec.lands_bronze()
     if spec.source_format == "delta" and landed:
         bronze = land_snapshot(ws, spec)
@@ -194,6 +197,7 @@ def ingest_entity(ws: Workspace, spec: EntitySpec, run_id: str | None = None) ->
 
 
 def report_tombstones(ws: Workspace, group: str, run_id: str | None) -> list:
+    """Append the group's tombstoned specs to the tombstone report; returns their ids."""
     status = spec_status(ws.specs(), group)
     dead = status.where(~F.col("active")).select("dataflow_group", "dataflow_id", "entity")
     rows = dead.collect()
@@ -235,6 +239,7 @@ OUTCOME_SCHEMA = (
 
 
 def outcomes_frame(ws: Workspace, outcomes: list) -> DataFrame:
+    """Entity outcomes as a DataFrame."""
     rows = [
         (o.dataflow_id, o.entity, o.bronze_table, o.silver_table, o.bronze_landed, o.bronze_rows, o.silver_rows)
         for o in outcomes

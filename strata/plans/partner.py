@@ -24,6 +24,7 @@ LINES = "landed_files"
 
 
 def partner_spec(ws: Workspace) -> EntitySpec:
+    """The active partner orders spec."""
     found = load_entity_specs(ws.specs(), GROUP, ENTITY)
     if not found:
         raise LookupError(f"no active {ENTITY!r} in {GROUP!r}")

@@ -15,6 +15,7 @@ from strata.sources.catalog import TableStore
 
 @dataclass
 class Workspace:
+    """A session, a table store over given and written tables, and the spec table name."""
     spark: SparkSession
     store: TableStore
     engine_version: str = ENGINE_VERSION
@@ -49,8 +50,10 @@ class Workspace:
 
 
 def new_id() -> str:
+    """A fresh run or reconciliation id."""
     return str(uuid.uuid4())
 
 
 def now_utc() -> _dt.datetime:
+    """The current time in UTC."""
     return _dt.datetime.now(_dt.timezone.utc)

@@ -25,6 +25,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """Where written tables go: strata.warehouse.dir, else spark.sql.warehouse.dir."""
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -46,6 +46,7 @@ class TableNotFound(Exception):
 
 @dataclass(frozen=True)
 class Commit:
+    """One commit-log entry: version folder, operation, properties, cluster columns, batch id."""
     version: int
     path: str
     operation: str

@@ -42,6 +42,7 @@ def latest_status_stream(
     logical_root: str | None = None,
     max_files_per_trigger: int | None = 1000,
 ) -> None:
+    """Run the latest-state stream until every present file is consumed."""
     lines = read_landing(spark, landing_path, file_format, stream=True,
                          max_files_per_trigger=max_files_per_trigger, logical_root=logical_root)
 
@@ -62,5 +63,6 @@ def latest_status_stream(
 
 
 def latest_status_view(state: DataFrame) -> DataFrame:
+    """The latest-state table without its tie-breaking arrival columns."""
     return state.select("order_id", "account_id", "amount", "currency", "status", "event_time", "events",
                         "first_seen_at")

@@ -112,4 +112,5 @@ def hourly_from_stream(store: TableStore, prefix: str = "partner_orders") -> Dat
 
 
 def late_from_stream(store: TableStore, prefix: str = "partner_orders") -> DataFrame:
+    """Late events quarantined by the windows stream."""
     return store.read(f"{prefix}_late").drop("batch_id")
