@@ -146,6 +146,8 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
     Returns the per-rule metrics (dataflow_id, action, rule_name, passed, failed), which are
     also appended to the quality log.
     """
+    if not spec.rules:
+        raise ValueError(f"{spec.entity}: no column rules, so silver would have no columns")
     transformed = apply_rules(bronze, spec.rules)
     rules = list(spec.expectations)
     _, silver_cluster = layer_clustering(spec, list(bronze.columns), list(transformed.columns))

@@ -141,3 +141,13 @@ def test_empty_bronze_builds_an_empty_silver_with_zero_metrics(spark):
     assert ws.store.read("thing_silver").columns == ["thing_id", "value"]
     metrics = {r.rule_name: (r.passed, r.failed) for r in ws.store.read(ingest.QUALITY_LOG).collect()}
     assert metrics == {"pos": (0, 0), "id": (0, 0)}
+
+
+def test_an_entity_without_column_rules_fails_clearly_and_others_still_run(spark):
+    rows = [spec_row("df-1", group="g", entity="bare", source_format="delta", source_details={"raw_table": "raw"},
+                     rules=None),
+            spec_row("df-2", group="g", entity="ok", source_format="delta", source_details={"raw_table": "raw"},
+                     rules=[rule("id", "tid")])]
+    ws = _workspace(spark, rows, {"raw": spark.createDataFrame([("a",)], "id string")})
+    got = {o.entity: (o.state, o.silver_rows) for o in ingest.ingest_group(ws, "g", stop_on_error=False)}
+    assert got["ok"] == ("succeeded", 1) and got["bare"][0] == "failed"
