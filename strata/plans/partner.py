@@ -17,9 +17,11 @@ from strata.operators.spec import EntitySpec, load_entity_specs
 from strata.plans.workspace import Workspace
 from strata.streaming.bronze import land_file_stream
 from strata.streaming.dedup import dedup_stream, with_copies
-from strata.streaming.latest import latest_status_stream, latest_status_view
+from strata.streaming.latest import current_state, latest_status_stream, latest_status_view
 
 GROUP, ENTITY = "partner_feed", "partner_orders"
+LATEST_SCHEMA = ("order_id bigint, account_id string, amount decimal(18,2), currency string, status string, "
+                 "event_time timestamp, events bigint, first_seen_at timestamp")
 LINES = "landed_files"
 
 
@@ -144,4 +146,7 @@ def stream_latest_status(ws: Workspace, landing_path: str, file_format: str = "j
     spec = partner_spec(ws)
     latest_status_stream(ws.spark, ws.store, landing_path, spec, table, ws.checkpoint_dir(table),
                          file_format=file_format, logical_root=spec.source_details.get("path"))
-    return latest_status_view(ws.store.read(table))
+    state = current_state(ws.store, table)
+    if state is None:
+        return ws.spark.createDataFrame([], LATEST_SCHEMA)
+    return latest_status_view(state)

@@ -13,7 +13,7 @@ from strata.operators.orders import latest_order_state, typed_events
 from strata.plans import partner
 from strata.plans.workspace import Workspace
 from strata.sources.landing import read_landing
-from strata.streaming.latest import latest_status_stream, latest_status_view
+from strata.streaming.latest import current_state, latest_status_stream, latest_status_view
 
 SPEC_PATH = "/landing/partner_orders/"
 T0 = dt.datetime(2025, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -86,8 +86,9 @@ def test_latest_state_is_the_same_however_files_are_batched(spark, sf001):
         ws = _workspace(spark, sf001, folder)
         spec = partner.partner_spec(ws)
         latest_status_stream(spark, ws.store, folder, spec, "latest", ws.checkpoint_dir("latest"),
-                             logical_root=SPEC_PATH, max_files_per_trigger=per_trigger)
+                             logical_root=SPEC_PATH, max_files_per_trigger=per_trigger, compact_every=2)
         got = sorted(tuple(r) for r in latest_status_view(ws.store.read("latest")).collect())
+        assert got == sorted(tuple(r) for r in latest_status_view(current_state(ws.store, "latest")).collect())
         if expected is None:
             lines = read_landing(spark, folder, "json", logical_root=SPEC_PATH)
             batch = latest_status_view(latest_order_state(typed_events(lines, spec, drop=True)))
@@ -127,3 +128,18 @@ def test_an_empty_landing_folder_leaves_readable_empty_tables(spark, sf001):
     assert bronze.count() == 0 and bronze.columns == list(partner.partner_spec(ws).select_columns)
     _land(folder, "late/a.json", FILE2, 5)
     assert partner.stream_bronze(ws, folder).count() == 2
+
+
+def test_latest_state_restart_merges_new_files_into_the_compacted_state(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    _land(folder, "r/a.json", FILE1, 10)
+    ws = _workspace(spark, sf001, folder)
+    first = {r.order_id: r.events for r in partner.stream_latest_status(ws, folder).collect()}
+    assert first == {1: 1, 2: 1}
+    _land(folder, "r/b.json", FILE2, 20)
+    again = partner.stream_latest_status(ws, folder)
+    spec = partner.partner_spec(ws)
+    lines = read_landing(spark, folder, "json", logical_root=SPEC_PATH)
+    expected = latest_status_view(latest_order_state(typed_events(lines, spec, drop=True)))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert {r.order_id: (r.status, r.events) for r in again.collect()} == {1: ("paid", 2), 2: ("shipped", 2)}
