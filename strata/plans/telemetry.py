@@ -9,6 +9,8 @@ the stored marks; the count and the maximum come from one scan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from strata.operators.telemetry import count_and_mark, high_water_mark as _hwm,
 from strata.plans.recon import NoActiveEntity
 from strata.plans.workspace import Workspace, new_id, now_utc
 
+LOG = logging.getLogger(__name__)
 RUNS = "ingestion_runs"
 MARKS = "watermarks"
 RUN_SCHEMA = (
@@ -65,7 +68,7 @@ def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type:
             ws.store.write(merged, marks_table, "overwrite")
         except Exception as exc:
             # a mark that cannot be stored only warns; the run rows are already written
-            ws.spark.sparkContext.setJobDescription(f"watermark upsert skipped: {exc}"[:200])
+            LOG.warning("high-water marks of %s not stored: %s", group, str(exc)[:300])
     return ws.store.read(runs_table).where(F.col("run_id") == run_id)
 
 
