@@ -59,3 +59,39 @@ def top_level_keys(lines: DataFrame) -> DataFrame:
     return lines.select(
         "file_path", "file_modified_at", "line_no", F.explode(F.json_object_keys("line")).alias("key_name")
     )
+
+
+def file_copies(lines: DataFrame) -> DataFrame:
+    """Files whose lines equal an earlier-arrived file's lines, line by line.
+
+    Each file gets an order-independent fingerprint — the line count and the sum of 64-bit hashes
+    of (line_no, line), both combinable aggregates, so no file's lines are gathered in one task.
+    Within a fingerprint the earliest arrival is the original; every later file is then checked
+    exactly against it by joining their lines (a star join to the original, never all pairs),
+    so a hash collision cannot report a false copy.
+    """
+    line_hash = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")
+    prints = lines.groupBy("file_path").agg(
+        F.max("file_modified_at").alias("file_modified_at"), F.count(F.lit(1)).alias("lines"),
+        F.sum(line_hash).alias("_fp"),
+    )
+    firsts = prints.groupBy("lines", "_fp").agg(
+        F.min(F.struct("file_modified_at", "file_path")).alias("_orig"), F.count(F.lit(1)).alias("_n")
+    ).where("_n > 1")
+    candidates = prints.join(firsts, ["lines", "_fp"]).where(F.col("file_path") != F.col("_orig.file_path")).select(
+        "file_path", "file_modified_at", "lines", F.col("_orig.file_path").alias("original_file_path"),
+        F.col("_orig.file_modified_at").alias("original_modified_at"),
+    )
+    copy_lines = lines.join(candidates.select("file_path", "original_file_path"), "file_path").select(
+        "original_file_path", "file_path", "line_no", "line"
+    )
+    orig_lines = lines.select(F.col("file_path").alias("original_file_path"), "line_no", F.col("line").alias("_ol"))
+    matched = copy_lines.join(orig_lines, ["original_file_path", "line_no"]).where(
+        F.col("line").eqNullSafe(F.col("_ol"))
+    ).groupBy("file_path").agg(F.count(F.lit(1)).alias("_matched"))
+    return candidates.join(matched, "file_path").where(F.col("_matched") == F.col("lines")).select(
+        "file_path", "file_modified_at", "original_file_path", "original_modified_at", "lines",
+        ((F.unix_micros("file_modified_at") - F.unix_micros("original_modified_at")) / 1_000_000.0).alias(
+            "redelivered_after_seconds"
+        ),
+    )

@@ -150,3 +150,11 @@ def stream_latest_status(ws: Workspace, landing_path: str, file_format: str = "j
     if state is None:
         return ws.spark.createDataFrame([], LATEST_SCHEMA)
     return latest_status_view(state)
+
+
+def partner_file_redeliveries(spark, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file line for line, with the original and the delay."""
+    from strata.operators.landed import file_copies
+
+    _, _, lines = _open(spark, data_dir)
+    return file_copies(lines)

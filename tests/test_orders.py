@@ -103,3 +103,21 @@ def test_quantile_outliers_flag_exactly_the_rows_outside_their_band(spark):
         for i, c, a in rows:
             if a is not None and (c.strip().upper() if c else None) == g:
                 assert (i in flagged) == (a < 0 or a < lo or a > hi)
+
+
+def test_file_copies_against_brute_force(spark):
+    from strata.operators.landed import file_copies
+
+    base = ['{"a":1}', '{"a":2}', "", '{"a":3}']
+    files = {
+        "f1": (T0, base),
+        "f2": (T0 + dt.timedelta(hours=1), base),                        # exact copy
+        "f3": (T0 + dt.timedelta(hours=2), base[:3] + ['{"a":4}']),      # near copy
+        "f4": (T0 + dt.timedelta(hours=3), list(reversed(base))),        # same lines, other order
+        "f5": (T0 + dt.timedelta(hours=4), base),                        # second copy
+        "f0": (T0 - dt.timedelta(hours=1), ['{"b":1}']),
+    }
+    rows = [(p, at, i + 1, line) for p, (at, ls) in files.items() for i, line in enumerate(ls)]
+    df = spark.createDataFrame(rows, "file_path string, file_modified_at timestamp, line_no int, line string")
+    got = {r.file_path: (r.original_file_path, r.lines, r.redelivered_after_seconds) for r in file_copies(df).collect()}
+    assert got == {"f2": ("f1", 4, 3600.0), "f5": ("f1", 4, 4 * 3600.0)}
