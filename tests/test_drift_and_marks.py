@@ -156,3 +156,17 @@ def test_regression_reads_iso_marks(spark):
                                  ("s", "f", "c", "2025-12-01 00:00:00", "r", T0)], telemetry.MARK_SCHEMA)
     got = {r.entity: r.regressed for r in mark_regressions(stored, new).collect()}
     assert got == {"e": True, "f": None}
+
+
+def test_drift_changes_between_the_two_latest_fetches(spark):
+    specs = specs_frame(spark, spec_row("df-1", entity="acct", select_columns=["Id", "Name", "Gone"],
+                                        source_details={"source_object": "Acc"}),
+                        spec_row("df-2", entity="solo", select_columns=["Id"], source_details={"source_object": "One"}))
+    docs = spark.createDataFrame([
+        _doc("d1", "Acc", ["Id", "Old"], at=T0),
+        _doc("d2", "Acc", ["Id", "Name", "New"], at=T0 + dt.timedelta(days=1)),
+        _doc("d3", "One", ["Id", "X"], at=T0),
+    ], DOC_DDL)
+    got = sorted((r.entity, r.kind, r.column_name, r.change) for r in ops.drift_changes(specs, docs).collect())
+    assert got == [("acct", "added", "New", "new"), ("acct", "added", "Old", "resolved"),
+                   ("acct", "missing", "Name", "resolved")]
