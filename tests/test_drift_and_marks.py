@@ -170,3 +170,23 @@ def test_drift_changes_between_the_two_latest_fetches(spark):
     got = sorted((r.entity, r.kind, r.column_name, r.change) for r in ops.drift_changes(specs, docs).collect())
     assert got == [("acct", "added", "New", "new"), ("acct", "added", "Old", "resolved"),
                    ("acct", "missing", "Name", "resolved")]
+
+
+def test_conformance_against_brute_force(spark):
+    body = {"fields": [
+        {"name": "Id", "type": "id", "length": 3, "nillable": False},
+        {"name": "Stage", "type": "picklist", "length": 0, "nillable": False,
+         "picklistValues": [{"value": "Open", "active": True}, {"value": "Old", "active": False}]},
+        {"name": "Note", "type": "textarea", "length": 4},
+        {"name": "Gone", "type": "string", "length": 2},
+    ]}
+    docs = spark.createDataFrame([("d1", "crm_main", "O", T0, json.dumps(body))], DOC_DDL)
+    rows = [("a1", "Open", "ok"), ("a22", "Old", None), (None, None, "toolong"), ("b", "open", "x")]
+    df = spark.createDataFrame(rows, "Id string, Stage string, Note string")
+    fields = ops.field_catalog(docs).collect()
+    got = {(r.column_name, r.check): (r.checked_rows, r.violations) for r in ops.conformance(df, fields).collect()}
+    assert got == {
+        ("Id", "not_nillable"): (4, 1), ("Id", "too_long"): (4, 0),
+        ("Stage", "not_nillable"): (4, 1), ("Stage", "not_in_picklist"): (4, 2),
+        ("Note", "too_long"): (4, 1),
+    }
