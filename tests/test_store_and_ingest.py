@@ -151,3 +151,18 @@ def test_an_entity_without_column_rules_fails_clearly_and_others_still_run(spark
     ws = _workspace(spark, rows, {"raw": spark.createDataFrame([("a",)], "id string")})
     got = {o.entity: (o.state, o.silver_rows) for o in ingest.ingest_group(ws, "g", stop_on_error=False)}
     assert got["ok"] == ("succeeded", 1) and got["bare"][0] == "failed"
+
+
+def test_provenance_equals_the_properties_read_back_from_written_tables(spark, sf001):
+    ws = Workspace.open(spark, sf001)
+    outcomes = ingest.ingest_group(ws, "crm_core")
+    spec = load_entity_specs(ws.specs(), "partner_feed")[0]
+    ingest.build_silver(ws, spec, ingest.land_lines_batch(ws, spec, ws.store.read("landed_files")))
+    written = [n for o in outcomes for n in (o.bronze_table, o.silver_table) if ws.store.is_written(n)]
+    written += [spec.bronze_table, spec.silver_table]
+    read_back = sorted(tuple(r) for r in ws.store.properties_frame(written).collect())
+    computed = ingest.table_provenance(ws.specs(), ws.engine_version, ws.environment).where(
+        F.col("table_name").isin(*written)
+    )
+    assert read_back == sorted(tuple(r) for r in computed.collect())
+    assert "crm_opportunity" not in written  # external bronze is read, never written
