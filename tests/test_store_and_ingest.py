@@ -166,3 +166,15 @@ def test_provenance_equals_the_properties_read_back_from_written_tables(spark, s
     )
     assert read_back == sorted(tuple(r) for r in computed.collect())
     assert "crm_opportunity" not in written  # external bronze is read, never written
+
+
+def test_set_properties_keeps_the_data_version(spark):
+    store = _store(spark)
+    store.write(spark.range(3), "t", properties={"a": "1"}, cluster_by=["id"])
+    before = store.current("t")
+    store.set_properties("t", {"a": "2", "b": "x"})
+    after = TableStore(spark, store.root).current("t")
+    assert (after.version, after.path, after.cluster_by) == (before.version, before.path, before.cluster_by)
+    assert after.properties == {"a": "2", "b": "x"} and store.read("t").count() == 3
+    with pytest.raises(TableNotFound):
+        store.set_properties("nope", {})
