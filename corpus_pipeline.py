@@ -1,15 +1,74 @@
-"""Corpus preparation: from raw documents to packed training sequences, one stage after another."""
+"""Corpus preparation: from raw documents to packed training sequences, one stage after another.
+
+Each stage is a function of (spark, docs, data_dir).  All but the last return documents with the
+columns they got, so a stage can be left out or repeated; ``run`` writes each stage's result and reads it back for the
+next one, which bounds what a lost executor costs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.llm import decontaminate, language, near_duplicates, packing, secrets
+from strata.llm.frames import free_name, read_table, row_hash
+from strata.session import new_run_root
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not among ``ids`` (one column); a NULL id only matches a NULL id."""
+    name = free_name(docs, "id")
+    gone = ids.toDF(name).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents in no known language, empty ones included."""
+    named = language.identify_languages(
+        docs, F.col("doc_id"), F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string")
+    )
+    return without(docs, named.where(F.col("language") == language.UNKNOWN).select("key"))
+
 
-from strata.llm import packing
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the least id of each group of near duplicates."""
+    groups = near_duplicates.near_duplicates(docs)
+    text_hash = free_name(docs, "text_hash")
+    rows = docs.withColumn(text_hash, row_hash(F.col("text"))).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
+    return without(rows, groups.where("doc_id <> class_id").select("doc_id"))
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    found = decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return without(docs, found.select("doc_id"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace secrets in the texts by a placeholder; every document stays."""
+    clean = secrets.redact(secrets.find_secrets(docs)).withColumn("n_chars", F.char_length("text").cast("long"))
+    return clean.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into length buckets and token-budget batches."""
+    """Put what is left into length buckets and token-budget batches."""
     return packing.pack_sequences(docs, packing.word_tokens())
 
 
-STAGES = [("packing", pack)]
+STAGES = [
+    ("languages", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark passages", drop_benchmark_copies),
+    ("secrets", redact_secrets),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder and return the packed sequences."""
+    docs, root = read_table(spark, data_dir, "documents"), new_run_root(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{root}/stage-{number}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
