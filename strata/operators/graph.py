@@ -3,12 +3,10 @@
 * Hierarchy roots: pointer jumping over parent links.  Every round each unresolved account
   jumps to its pointer's pointer, so a chain of length L resolves in about log2(L) rounds;
   accounts still unresolved after log2(N) + 2 rounds lie on or lead into a cycle.
-* Duplicate clusters: min-label propagation over the bipartite graph of accounts and their
-  match keys.  Each round every key takes the least label among its accounts (a grouped
-  aggregation, combined map-side, so a key shared by a huge group is cheap), every account
-  the least label among its keys, and then its label's label (pointer jumping), so long
-  chains of links converge in logarithmically many rounds.  No pairs of accounts are ever
-  formed.
+* Duplicate clusters: every match key ties its accounts to the least one (a grouped aggregation,
+  combined map-side, so a key shared by a huge group is cheap), and the components of these ties
+  are found by turning them into stars, in logarithmically many rounds.  No pairs of accounts
+  are ever formed.
 
 Each round's state is checkpointed to the session's checkpoint folder to cut the lineage.
 """
@@ -61,26 +59,39 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the least id of the id's component; input rows are edges (u, v).
+
+    Alternates two steps until the edges are stars around each component's least id: every id's
+    larger neighbours move to its least neighbour, then its smaller ones do.  The rounds grow with the
+    logarithm of the graph, not with the length of its chains, and no id's neighbours are gathered.
+    """
+    found = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
+    before = None
+    while True:
+        found = cut_lineage(found)
+        state = found.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        both = found.unionAll(found.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        upper = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        lower = upper.groupBy("u").agg(F.min("v").alias("m"))
+        moved = upper.join(lower, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        found = moved.unionAll(lower.select("u", F.col("m").alias("v"))).distinct()
+    roots = found.select(F.col("v").alias("id"), F.col("v").alias("label")).distinct()
+    return found.select(F.col("u").alias("id"), F.col("v").alias("label")).unionAll(roots)
+
+
 def connected_by_keys(memberships: DataFrame) -> DataFrame:
     """(id, label) where label is the least id of the id's component; input rows are (id, key).
 
-    Two ids are connected when they share a key, transitively.  Runs until no label changes.
+    Two ids are connected when they share a key, transitively.  Each key ties its ids to their
+    least one, so no pairs of ids are formed.
     """
-    labels = cut_lineage(memberships.select("id").distinct().withColumn("label", F.col("id")))
-    edges = cut_lineage(memberships.select("id", "key").distinct())
-    while True:
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("pl"))
-        moved = labels.join(proposed, "id", "left").select(
-            "id", "label", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("_new")
-        )
-        # shortcut: an id takes its label's label (labels only decrease, so it stays in the component)
-        hop = moved.select(F.col("id").alias("_lid"), F.col("_new").alias("_ll"))
-        nxt = moved.join(hop, F.col("_new") == F.col("_lid"), "left").select(
-            "id", F.least(F.col("_new"), F.coalesce(F.col("_ll"), F.col("_new"))).alias("label"), F.col("label").alias("_old")
-        ).select("id", "label", (F.col("label") < F.col("_old")).alias("_changed"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.where("_changed").limit(1).count() > 0
-        labels = nxt.drop("_changed")
-        if not changed:
-            return labels
+    rows = cut_lineage(memberships.select("id", "key").distinct())
+    hubs = rows.groupBy("key").agg(F.min("id").alias("hub"))
+    labels = connected_components(rows.join(hubs, "key").select(F.col("id").alias("u"), F.col("hub").alias("v")))
+    ids = rows.select("id").distinct()
+    return ids.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
