@@ -62,10 +62,10 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class PassageIndex:
     """Benchmark items ready to be found in batches of texts."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, share: float, recall: float, min_words: int):
+    def __init__(self, ids: pa.Array, texts: pa.Array, share: float, recall: float, min_words: int):
         hashes, offsets = word_hashes(texts)
         keep = np.nonzero(np.diff(offsets) >= min_words)[0]
-        self.ids = ids[keep]
+        self.ids = ids.take(pa.array(keep))
         self.items = [hashes[offsets[i] : offsets[i + 1]] for i in keep]
         self.sizes = np.array([len(x) for x in self.items], dtype=np.int64)
         self.edits = np.array([edits_allowed(n, share) for n in self.sizes], dtype=np.int64)
@@ -168,8 +168,9 @@ def find_passages(
     schema = f"doc_id {kinds['doc_id'].simpleString()}, item_id {kinds['item_id'].simpleString()}, start int, end int, edits int"
     found = None
     for block in range(blocks):
-        own = usable.where(F.pmod(row_hash("text"), F.lit(blocks)) == block).toPandas()
-        index = PassageIndex(own["item_id"].to_numpy(), pa.array(own["text"], pa.string()), edit_share, recall, min_words)
+        own = usable.where(F.pmod(row_hash("text"), F.lit(blocks)) == block).toArrow()
+        ids, texts = (own.column(name).combine_chunks() for name in ("item_id", "text"))
+        index = PassageIndex(ids, texts, edit_share, recall, min_words)
         sent = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -181,7 +182,7 @@ def find_passages(
                     places = [m.span() for m in re.finditer(r"\S+", texts[row].as_py())]
                     spans.append((places[first][0], places[end - 1][1]))
                 start, end = np.array(spans, dtype=np.int32).reshape(-1, 2).T
-                found_ids = [batch.column("doc_id").take(pa.array(hits[:, 0])), pa.array(sent.value.ids[hits[:, 1]])]
+                found_ids = [batch.column("doc_id").take(pa.array(hits[:, 0])), sent.value.ids.take(pa.array(hits[:, 1]))]
                 places = [pa.array(np.ascontiguousarray(x, dtype=np.int32)) for x in (start, end, hits[:, 4])]
                 yield pa.RecordBatch.from_arrays([*found_ids, *places], ["doc_id", "item_id", "start", "end", "edits"])
 

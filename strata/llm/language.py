@@ -46,7 +46,8 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     buckets = (mixed >> np.uint32(18)).astype(np.int64)
     letter = (data >= 97) & (data <= 122) | (data >= 128) | (data == 32)
     buckets[~(letter[:-2] & letter[1:-1] & letter[2:])] = BUCKETS
-    return buckets, offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])
+    first = np.minimum(offsets[:-1], len(buckets))
+    return buckets, first, np.maximum(offsets[1:] - 2, first)
 
 
 def trigram_counts(docs: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
@@ -82,6 +83,7 @@ def trigram_model(counts: np.ndarray) -> np.ndarray:
     smooth = counts + 0.5
     known = np.log(smooth / smooth.sum(axis=1, keepdims=True))
     even = np.full(counts.shape[1], -np.log(counts.shape[1]))
+    known[counts.sum(axis=1) == 0] = even - 1  # no document to learn from: below no known language
     return np.pad(np.vstack([known, even]), ((0, 0), (0, 1))).astype(np.float32)
 
 
