@@ -9,6 +9,8 @@ and each micro-batch of the file stream.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,9 @@ LINES_SCHEMA = "file_path string, file_modified_at timestamp, line_no int, line
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is NULL for anything else)."""
-    return F.json_object_keys(line).isNotNull()
+    """True when the text is one JSON object and nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.json_object_keys(line).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def contract_struct(columns: Sequence[str]) -> str:
@@ -34,12 +37,24 @@ def parsed_fields(line: Column, columns: Sequence[str]) -> Column:
     return F.from_json(line, contract_struct(columns))
 
 
+def as_written(line: Column, name: str, value: Column) -> Column:
+    """A number, flat array or flat object exactly as the line has it.
+
+    Parsing writes numbers anew (12.50 becomes 12.5).  The text after the column's name is taken
+    instead when it parses to the same value.
+    """
+    key = re.escape(json.dumps(name, ensure_ascii=False))
+    raw = F.regexp_extract(line, key + r"\s*:\s*(-?[0-9][0-9.eE+-]*|\[[^\[\]]*\]|\{[^{}]*\})", 1)
+    again = F.from_json(F.concat(F.lit('{"x":'), raw, F.lit("}")), "x string")["x"]
+    return F.when(value.rlike(r"^[-0-9\[{]") & (raw != "") & (again == value), raw).otherwise(value)
+
+
 def bronze_rows(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Contract columns (all text) of every line that is one JSON object, plus ``keep`` columns."""
     parsed = lines.where(is_json_object(F.col("line"))).select(
-        *[F.col(c) for c in keep], parsed_fields(F.col("line"), columns).alias("_j")
+        *[F.col(c) for c in keep], F.col("line").alias("_line"), parsed_fields(F.col("line"), columns).alias("_j")
     )
-    return parsed.select(*[F.col(c) for c in keep], *[F.col("_j")[c].alias(c) for c in columns])
+    return parsed.select(*[F.col(c) for c in keep], *[as_written(F.col("_line"), c, F.col("_j")[c]).alias(c) for c in columns])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

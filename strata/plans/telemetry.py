@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ MARK_SCHEMA = (
 )
 
 
+def _bronze_count(bronze: DataFrame, spec) -> tuple:
+    """(rows, mark); a cursor column that cannot be read only warns, and the stored mark stays."""
+    try:
+        return count_and_mark(bronze, spec.cursor_column)
+    except AnalysisException as exc:
+        LOG.warning("no high-water mark for %s: %s", spec.entity, str(exc)[:300])
+        return count_and_mark(bronze, None)
+
+
 def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type: str = "schedule",
             runs_table: str = RUNS, marks_table: str = MARKS) -> DataFrame:
     """Append one run row per active entity of ``group`` and upsert observed marks; returns the rows."""
@@ -49,7 +59,7 @@ def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type:
         state, detail, mark = "succeeded", None, None
         try:
             if spec.bronze_table:
-                counts["bronze"], mark = count_and_mark(ws.store.read(spec.bronze_table), spec.cursor_column)
+                counts["bronze"], mark = _bronze_count(ws.store.read(spec.bronze_table), spec)
             if spec.silver_table:
                 counts["silver"], _ = count_and_mark(ws.store.read(spec.silver_table), None)
         except Exception as exc:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import ENGINE_VERSION
-from strata.session import checkpoint_root, new_run_root, use_utc
+from strata.session import new_run_root, use_utc
 from strata.sources.catalog import TableStore
 
 
@@ -40,7 +40,8 @@ class Workspace:
         return self.store.read(name)
 
     def checkpoint_dir(self, name: str) -> str:
-        return f"{checkpoint_root(self.spark)}/streams/{self.store.root.rsplit('/', 1)[-1]}/{name}"
+        """A stream's progress lies beside the tables it writes, so a new application finds both or neither."""
+        return f"{self.store.root}/_streams/{name}"
 
     def landing_path(self, spec_path: str) -> str:
         return self.landing_roots.get(spec_path, spec_path)

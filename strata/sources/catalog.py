@@ -66,9 +66,18 @@ def range_partitions(df: DataFrame) -> int:
 
 
 def cluster_rows(df: DataFrame, columns) -> DataFrame:
-    """Range-partition by the cluster columns into input-sized partitions."""
+    """Range-partition by the cluster columns into input-sized partitions.
+
+    A hash of the row's plain columns breaks ties, so the rows of a hot or NULL key spread over
+    several partitions.
+    """
     keys = [F.col(f"`{c}`") for c in columns]
-    return df.repartitionByRange(range_partitions(df), *keys)
+    hashable = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType) and f.dataType != T.VariantType()]
+    return df.repartitionByRange(range_partitions(df), *keys, F.xxhash64(*[F.col(f"`{c}`") for c in hashable]))
+
+
+def _batch_folder(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
 
 
 def _missing_path(exc: AnalysisException) -> bool:
@@ -147,8 +156,10 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         head = self.current(name)
         if head is not None:
-            # streamed tables hold one folder per micro-batch
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(head.path)
+            # streamed tables hold one folder per micro-batch; what a crashed attempt left is not committed
+            streamed = [c.batch_id for c in self.history(name) if (c.path, c.operation) == (head.path, "stream")]
+            paths = [f"{head.path}/{_batch_folder(b)}" for b in sorted({b for b in streamed if b is not None})]
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(*(paths or [head.path]))
         path = self.input_path(name)
         if path is not None:
             try:
@@ -195,7 +206,11 @@ class TableStore:
         runs after the data is written and before the commit; if it raises, nothing is
         committed and the previous version stays current.  ``partitioned`` says the rows are
         already range-partitioned by ``cluster_by`` (only the in-file sort is left to do).
+        The first append to a given table carries its rows over, as the written table shadows it.
         """
+        if mode == "append" and not self.is_written(name) and self.exists(name):
+            given = self.read(name)
+            df = given.unionByName(df, allowMissingColumns=True)
         cols = list(cluster_by)
         if cols:
             keys = [F.col(f"`{c}`") for c in cols]
@@ -247,7 +262,7 @@ class TableStore:
         if batch_id in self.committed_batches(name):
             return
         path = self.reserve_stream_path(name, properties)
-        df.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+        df.write.mode("overwrite").parquet(f"{path}/{_batch_folder(batch_id)}")
         head = self.current(name)
         self._commit(name, Commit(head.version, path, "stream", dict(head.properties), (), batch_id))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.orders import first_arrivals
@@ -26,6 +26,15 @@ def _day(column: str):
     return F.substring(F.col(column), 1, 10)
 
 
+def within_days(batch: DataFrame, column: str = "_day") -> Column:
+    """Whether a row's day lies between the batch's first and last, or is NULL.
+
+    A re-delivered event carries the same time text, so no other row can match the batch.
+    """
+    days = batch.agg(F.min(column).alias("first"), F.max(column).alias("last")).first()
+    return F.col(column).isNull() | F.col(column).between(days["first"], days["last"])
+
+
 def dedup_stream(
     spark: SparkSession,
     store: TableStore,
@@ -49,12 +58,7 @@ def dedup_stream(
             return
         firsts = first_arrivals(batch, cols).drop("copies").withColumn("_day", _day(day_column))
         if store.is_written(out_table) and store.current(out_table).batch_id is not None:
-            # a re-delivered event carries the same text, so only the batch's days can match
-            days = [r._day for r in firsts.select("_day").distinct().collect()]
-            same_day = F.col("_day").isin(*[d for d in days if d is not None])
-            if None in days:
-                same_day = same_day | F.col("_day").isNull()
-            emitted = store.read(out_table).where(same_day).select(*[F.col(c).alias(f"_e_{c}") for c in cols])
+            emitted = store.read(out_table).where(within_days(firsts)).select(*[F.col(c).alias(f"_e_{c}") for c in cols])
             cond = [firsts[c].eqNullSafe(emitted[f"_e_{c}"]) for c in cols]
             firsts = firsts.join(emitted, cond, "left_anti")
         store.write_batch(firsts.sortWithinPartitions("_day"), out_table, batch_id)

@@ -28,6 +28,7 @@ from strata.operators.orders import (
 from strata.operators.transform import apply_rules
 from strata.sources.catalog import TableStore
 from strata.sources.landing import read_landing
+from strata.streaming.dedup import within_days
 
 ON_TIME_COLUMNS = ["currency", "order_id", "amount", "event_time"]
 
@@ -77,12 +78,7 @@ def paid_windows_stream(
             firsts = first_arrivals(batch, contract).withColumn("_day", F.substring("event_time", 1, 10))
             seen = _before(store, seen_t, batch_id)
             if seen is not None:
-                # a re-delivered event has the same time text: only the batch's days can match
-                days = [r._day for r in firsts.select("_day").distinct().collect()]
-                same_day = F.col("_day").isin(*[d for d in days if d is not None])
-                if None in days:
-                    same_day = same_day | F.col("_day").isNull()
-                seen = seen.where(same_day).select(*[F.col(c).alias(f"_s_{c}") for c in contract])
+                seen = seen.where(within_days(firsts)).select(*[F.col(c).alias(f"_s_{c}") for c in contract])
                 firsts = firsts.join(seen, [firsts[c].eqNullSafe(seen[f"_s_{c}"]) for c in contract], "left_anti")
             store.write_batch(firsts.select(*contract, "_day", tag).sortWithinPartitions("_day"), seen_t, batch_id)
             arrived = firsts.select(

@@ -52,7 +52,7 @@ def test_bronze_stream_restarts_without_loss_or_repeats(spark, sf001):
     quarantine = ws.store.read("partner_orders_bronze_quarantine")
     got = sorted((r.file_path, r.line_no, r.reason) for r in quarantine.collect())
     assert got == [(SPEC_PATH + "2025/05/01/a.json", 2, "empty"), (SPEC_PATH + "2025/05/01/a.json", 3, "invalid")]
-    assert bronze.where(F.col("order_ref") == "1").select("lines").first()[0].startswith('[{"sku":"S"')
+    assert bronze.where(F.col("order_ref") == "1").select("lines").first()[0] == '[{"sku": "S", "qty": 1, "unit_price": 2.0}]'
 
     commits = len(ws.store.history("partner_orders_bronze"))
     assert partner.stream_bronze(ws, folder).count() == 4
