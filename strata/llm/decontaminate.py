@@ -31,7 +31,7 @@ RECALL = 0.995
 WALK_RECALL = 0.15
 SAMPLES = 3
 ITEM_BLOCK_BYTES = 32 << 20
-_CELLS = 1 << 22
+_PLACES = 1 << 22
 
 
 def edits_allowed(words: int, share: float = EDIT_SHARE) -> int:
@@ -82,22 +82,19 @@ class PassageIndex:
         self.sampled = random.random((walks, SAMPLES))
         words, starts = np.concatenate([*self.items, np.zeros(1, np.uint64)]), np.cumsum(self.sizes) - self.sizes
         own = np.arange(len(self.items))
-        self.expected = [self._walk(w, words, starts, own) for w in range(walks)]
-
-    def _walk(self, walk: int, words: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The words that one walk over each window meets at the sampled steps; windows x samples."""
-        if not len(items):
-            return np.zeros((0, SAMPLES), dtype=np.uint64)
-        sizes = self.sizes[items]
-        when = (self.sampled[walk] * 1.5 * sizes[:, None]).astype(np.int64)
-        met = np.zeros((len(items), SAMPLES), dtype=np.uint64)
-        place, last = np.zeros(len(items), dtype=np.int64), len(words) - 1
-        for step in range(int(when.max()) + 1):
-            word = np.where(place < sizes, words[np.minimum(starts + place, last)], np.uint64(0))
-            for s in range(SAMPLES):
-                np.copyto(met[:, s], word, where=when[:, s] == step)
-            place += ((word * self.turns[walk, step]) >> np.uint64(63)).astype(np.int64)
-        return met
+        self.expected = self._walks(words, starts, np.arange(len(self.items)))
+
+    def _walks(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The words that every walk over each window meets at the sampled steps; walks x windows x samples."""
+        sizes, last = self.sizes[items], len(words) - 1
+        when = (self.sampled[:, None, :] * 1.5 * sizes[None, :, None]).astype(np.int64)
+        path = np.zeros((int(when.max(initial=0)) + 1, len(self.turns), len(items)), dtype=np.int32)
+        for step in range(len(path) - 1):
+            word = words[np.minimum(starts + path[step], last)]
+            path[step + 1] = path[step] + ((word * self.turns[:, step, None]) >> np.uint64(63)).astype(np.int32)
+        walk, window = np.indices(when.shape[:2])
+        place = path[when, walk[:, :, None], window[:, :, None]]
+        return np.where(place < sizes[:, None], words[np.minimum(starts[:, None] + place, last)], np.uint64(0))
 
     def windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(starts, items): windows that share a seed with an item, aligned on that seed."""
@@ -118,15 +115,13 @@ class PassageIndex:
     def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows that agree with their item on at least one walk."""
         starts, items = self.windows(hashes)
-        open_ = np.arange(len(starts))
-        found = []
-        for walk, expected in enumerate(self.expected):
-            met = self._walk(walk, hashes, starts[open_], items[open_])
-            agrees = (met == expected[items[open_]]).all(axis=1)
-            found.append(open_[agrees])
-            open_ = open_[~agrees]
-        chosen = np.sort(np.concatenate(found)) if found else open_
-        return starts[chosen], items[chosen]
+        agrees = np.zeros(len(starts), dtype=bool)
+        at_once = max(1, _PLACES // max(1, self.turns.size))
+        for first in range(0, len(starts), at_once):
+            part = slice(first, first + at_once)
+            met = self._walks(hashes, starts[part], items[part])
+            agrees[part] = (met == self.expected[:, items[part]]).all(axis=2).any(axis=0)
+        return starts[agrees], items[agrees]
 
     def find(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int, int]]:
         """(text, item, first word, end word, edits) of every passage in a batch of texts."""

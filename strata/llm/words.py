@@ -5,9 +5,35 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-OUTER_MARKS = ".,;:!?…\"'()[]{}«»„“”‚‘’"
+OUTER_MARKS = ".,;:!?\"'()[]{}"
+_IS_MARK = np.isin(np.arange(256), list(OUTER_MARKS.encode()))
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64-bit hashes of strings without their outer marks, eight bytes at a time over all strings at once."""
+    _, offsets, data = strings.cast(pa.large_string()).buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    raw = np.concatenate([np.frombuffer(data or b"", dtype=np.uint8), np.zeros(8, dtype=np.uint8)])
+    start, end = ends[:-1].copy(), ends[1:].copy()
+    for edge, step, byte in ((start, 1, 0), (end, -1, -1)):
+        marked = np.nonzero(_IS_MARK[raw[edge + byte]] & (start < end))[0]
+        while len(marked):
+            edge[marked] += step
+            marked = marked[_IS_MARK[raw[edge[marked] + byte]] & (start[marked] < end[marked])]
+    only_marks = start >= end
+    start[only_marks], end[only_marks] = ends[:-1][only_marks], ends[1:][only_marks]
+    eights = np.ndarray(len(raw) - 7, dtype="<u8", buffer=raw, strides=(1,))
+    hashes, open_ = (end - start).astype(np.uint64) * _MIX, np.nonzero(start < end)[0]
+    while len(open_):
+        left = np.minimum(end[open_] - start[open_], 8).astype(np.uint64)
+        part = eights[start[open_]] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - left * np.uint64(8)))
+        mixed = (hashes[open_] ^ part) * _MIX
+        hashes[open_] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC4CEB9FE1A85EC53)
+        start[open_] += 8
+        open_ = open_[start[open_] < end[open_]]
+    return hashes ^ (hashes >> np.uint64(33))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -21,8 +47,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(parts.offsets.to_numpy())
     blank = pc.equal(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)
     words = parts.flatten().dictionary_encode()
-    distinct = [xxhash.xxh3_64_intdigest(w.strip(OUTER_MARKS) or w) for w in words.dictionary.to_pylist()]
-    hashes = np.array(distinct, dtype=np.uint64)[words.indices.to_numpy()]
+    hashes = string_hashes(words.dictionary)[words.indices.to_numpy()]
     if blank.any():
         hashes = hashes[~np.repeat(blank, counts)]
         counts = np.where(blank, 0, counts)
