@@ -25,6 +25,7 @@ from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, s
 from strata.operators.transform import apply_rules, select_contract
 from strata.plans.workspace import Workspace, new_id, now_utc
 from strata.sources.catalog import cluster_rows
+from strata.sources.landing import table_as_landing
 from strata.streaming.bronze import land_file_stream
 
 PROVENANCE_KEYS = ("generated_by", "pf.dataflow_id", "pf.spec_version", "pf.framework_version", "pf.env")
@@ -444,10 +445,15 @@ def clustered_write(spark, data_dir: str) -> DataFrame:
     return out
 
 
-def ingest_all_groups_with(
-    spark, data_dir: str, landing_roots: dict | None = None, landing_formats: dict | None = None
-) -> DataFrame:
-    """Ingest every group; ``landing_roots`` maps a spec's landing path to where its files are."""
-    ws = Workspace.open(spark, data_dir, label="ingest", landing_roots=dict(landing_roots or {}),
-                        landing_formats=dict(landing_formats or {}))
-    return ingest_all_groups(ws)
+def open_with_landed_lines(spark, data_dir: str, label: str = "ingest") -> Workspace:
+    """A workspace whose partner order files arrive through the given table of landed lines."""
+    ws = Workspace.open(spark, data_dir, label=label)
+    path = _spec(ws, "partner_feed", "partner_orders").source_details["path"]
+    ws.landing_roots[path] = table_as_landing(ws.store.input_path("landed_files"))
+    ws.landing_formats[path] = "lines"
+    return ws
+
+
+def ingest_given_groups(spark, data_dir: str) -> DataFrame:
+    """Ingest every group of the given specs and report each group's outcome."""
+    return ingest_all_groups(open_with_landed_lines(spark, data_dir))

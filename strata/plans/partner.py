@@ -15,6 +15,7 @@ from strata.operators import orders as ops
 from strata.operators.landed import bronze_rows, malformed_lines
 from strata.operators.spec import EntitySpec, load_entity_specs
 from strata.plans.workspace import Workspace
+from strata.sources.landing import table_as_landing
 from strata.streaming.bronze import land_file_stream
 from strata.streaming.dedup import dedup_stream, with_copies
 from strata.streaming.latest import current_state, latest_status_stream, latest_status_view
@@ -127,14 +128,19 @@ def stream_bronze(ws: Workspace, landing_path: str, file_format: str = "json") -
     return ws.store.read(spec.bronze_table)
 
 
-def stream_dedup(ws: Workspace, landing_path: str, file_format: str = "json", table: str = "partner_orders_events") -> DataFrame:
-    """Append the first arrival of every not yet emitted event; returns events with copy counts."""
+def stream_dedup(ws: Workspace, landing_path: str, file_format: str = "json", table: str = "partner_orders_events",
+                 max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Append the first arrival of every not yet emitted event; returns events with copy counts.
+
+    Micro-batches must follow arrival order.  Where the files' modification times don't tell it, leave out
+    ``max_files_per_trigger``, so that all files present make one micro-batch.
+    """
     from strata.sources.landing import read_landing
 
     spec = partner_spec(ws)
     logical = spec.source_details.get("path")
     dedup_stream(ws.spark, ws.store, landing_path, spec.select_columns, table, ws.checkpoint_dir(table),
-                 file_format=file_format, logical_root=logical)
+                 file_format=file_format, logical_root=logical, max_files_per_trigger=max_files_per_trigger)
     landed = read_landing(ws.spark, landing_path, file_format, logical_root=logical)
     emitted = ws.store.read(table).drop("_day")
     return with_copies(emitted, bronze_rows(landed, spec.select_columns), spec.select_columns)
@@ -152,6 +158,26 @@ def stream_latest_status(ws: Workspace, landing_path: str, file_format: str = "j
     return latest_status_view(state)
 
 
+def _open_stream(spark, data_dir: str) -> tuple[Workspace, str]:
+    ws = Workspace.open(spark, data_dir, label="stream")
+    return ws, table_as_landing(ws.store.input_path(LINES))
+
+
+def partner_orders_bronze_stream(spark, data_dir: str) -> DataFrame:
+    """Partner order bronze, streamed from the table of landed lines."""
+    return stream_bronze(*_open_stream(spark, data_dir), "lines")
+
+
+def partner_orders_dedup_stream(spark, data_dir: str) -> DataFrame:
+    """Distinct partner order events at their first arrival, streamed from the table of landed lines."""
+    return stream_dedup(*_open_stream(spark, data_dir), "lines", max_files_per_trigger=None)
+
+
+def partner_orders_latest_status(spark, data_dir: str) -> DataFrame:
+    """Each partner order's latest state, streamed from the table of landed lines."""
+    return stream_latest_status(*_open_stream(spark, data_dir), "lines")
+
+
 def partner_file_redeliveries(spark, data_dir: str) -> DataFrame:
     """Landed files that repeat an earlier file line for line, with the original and the delay."""
     from strata.operators.landed import file_copies

@@ -10,9 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from strata.operators.orders import latest_order_state, typed_events
-from strata.plans import partner
+from strata.plans import ingest, partner
 from strata.plans.workspace import Workspace
-from strata.sources.landing import read_landing
+from strata.sources.landing import read_landing, table_as_landing
 from strata.streaming.latest import current_state, latest_status_stream, latest_status_view
 
 SPEC_PATH = "/landing/partner_orders/"
@@ -143,3 +143,30 @@ def test_latest_state_restart_merges_new_files_into_the_compacted_state(spark, s
     expected = latest_status_view(latest_order_state(typed_events(lines, spec, drop=True)))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in expected.collect())
     assert {r.order_id: (r.status, r.events) for r in again.collect()} == {1: ("paid", 2), 2: ("shipped", 2)}
+
+
+def test_streams_over_the_table_of_landed_lines_equal_their_batch_forms(spark, sf001):
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    batch_bronze = ingest.partner_bronze(Workspace.open(spark, sf001))
+    assert rows(partner.partner_orders_bronze_stream(spark, sf001)) == rows(batch_bronze)
+    assert rows(partner.partner_orders_dedup_stream(spark, sf001)) == rows(partner.partner_orders_dedup(spark, sf001))
+    assert rows(partner.partner_orders_latest_status(spark, sf001)) == rows(partner.partner_orders_latest(spark, sf001))
+
+
+def test_a_table_of_landed_lines_in_many_files_streams_whole(spark, sf001, tmp_path):
+    path = str(tmp_path / "landed_files.parquet")
+    spark.read.parquet(f"{sf001}/landed_files.parquet").repartition(7).write.parquet(path)
+    ws = Workspace.open(spark, sf001)
+    assert partner.stream_bronze(ws, table_as_landing(path), "lines").count() == partner.partner_orders_bronze_stream(
+        spark, sf001).count()
+    spark.read.parquet(f"{sf001}/landed_files.parquet").limit(0).write.mode("append").parquet(path)
+    again = Workspace.open(spark, sf001, root=ws.store.root)  # a new store over the same tables
+    before = ws.store.read("partner_orders_bronze").count()
+    assert partner.stream_bronze(again, table_as_landing(path), "lines").count() == before
+
+
+def test_every_group_reports_its_outcome(spark, sf001):
+    got = {r.dataflow_group: r.outcome for r in ingest.ingest_given_groups(spark, sf001).collect()}
+    assert got == {"crm_core": "succeeded", "partner_feed": "succeeded", "finance": "blocked", "marketing": "failed"}
