@@ -98,3 +98,30 @@ def freshness(runs: DataFrame, entities: DataFrame, as_of: Column) -> DataFrame:
         entities["dataflow_group"], entities["entity"], "last_success_at",
         (seconds_between(as_of, F.col("last_success_at")) / 3600.0).alias("hours_since"),
     )
+
+
+def rule_history(metrics: DataFrame) -> DataFrame:
+    """Each quality rule's pass rate per run, next to the run before that logged the rule.
+
+    A run that found no rows has no rate.  ``starts_failing`` marks violations right after a run without any.
+    """
+    rule = [*ENTITY, "action", "rule_name"]
+    order = Window.partitionBy(*rule).orderBy("logged_at", "run_id")
+    rated = metrics.select("run_id", *rule, "logged_at", "passed", "failed").distinct().withColumn(
+        "pass_rate", F.try_divide("passed", F.col("passed") + F.col("failed"))
+    )
+    return rated.select(
+        "*", F.lag("pass_rate").over(order).alias("previous_pass_rate"),
+        F.coalesce((F.col("failed") > 0) & (F.lag("failed").over(order) == 0), F.lit(False)).alias("starts_failing"),
+    )
+
+
+def rate_trend(results: DataFrame) -> DataFrame:
+    """Each entity's reconciliation rates next to those of its result before; ``dropped`` if any is lower."""
+    rates = ["key_match_rate", "row_match_rate", "attr_match_rate"]
+    order = Window.partitionBy("entity").orderBy("created_at", "recon_id")
+    trend = results.distinct().select(
+        "recon_id", "entity", "created_at", *rates, *[F.lag(r).over(order).alias(f"previous_{r}") for r in rates]
+    )
+    lower = [F.coalesce(F.col(r) < F.col(f"previous_{r}"), F.lit(False)) for r in rates]
+    return trend.withColumn("dropped", lower[0] | lower[1] | lower[2])

@@ -202,3 +202,20 @@ def run_volume_anomaly_model(spark, data_dir: str, training_share: float = 0.8,
     micros = F.unix_micros("started_at")
     model = anomaly.fit(feats.where(micros < F.lit(cut)))
     return anomaly.score(feats.where(micros >= F.lit(cut)), model, threshold)
+
+
+def quality_metrics_history(spark, data_dir: str) -> DataFrame:
+    """Each quality rule's pass rate over successive ingest runs, flagging a rule that starts failing."""
+    return rh.rule_history(Workspace.open(spark, data_dir, label="history").store.read("quality_metrics"))
+
+
+def recon_rate_trend(spark, data_dir: str) -> DataFrame:
+    """Each entity's reconciliation rates over recorded runs, flagging every drop."""
+    return rh.rate_trend(Workspace.open(spark, data_dir, label="history").store.read("recon_entity_result"))
+
+
+def run_log_with_marks(ws: Workspace, group: str) -> DataFrame:
+    """Log a run of ``group`` and show each entity's state and counts with the mark stored after it."""
+    logged = run_log(ws, group).select("entity", "state", "bronze_count", "silver_count")
+    marks = ws.store.read(MARKS).where(F.col("source") == group).select("entity", "last_value").distinct()
+    return logged.join(marks, "entity", "left")
