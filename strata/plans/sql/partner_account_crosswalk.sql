@@ -1,6 +1,6 @@
 -- Account references of the partner feed as written, with the CRM account each one means.
 WITH refs AS (
-  SELECT json_extract_string(line, '$.account_ref') AS account_ref, count(*) AS bronze_rows
+  SELECT json_extract_string(CASE WHEN json_valid(line) THEN line END, '$.account_ref') AS account_ref, count(*) AS bronze_rows
   FROM landed_files
   WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END
   GROUP BY 1
