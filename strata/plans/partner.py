@@ -9,7 +9,6 @@ lines equals the final result of the corresponding stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.operators import orders as ops
 from strata.operators.landed import bronze_rows, malformed_lines
