@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     Documents link when the Jaccard similarity of their sets of five-word runs is 0.8 or more.
     ``class_id`` is the least id that a document reaches over links, ``n_links`` counts the documents it
-    links to, ``n_copies`` those among them with an equal set.  A text without words, NULL included, links
+    links to, ``n_copies`` those among them with an equal set.  NULL ids rank last.  A text without words, NULL included, links
     to nothing and is its own class.  Repeated rows are copies of each other.  An empty table gives no
     rows, and other columns are not looked at.
     """
@@ -186,8 +186,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     )
     classes = cut_lineage(
         seen.where(F.col("node").isNotNull()).groupBy("node").agg(
-            F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"),
-            F.max("grams").alias("grams"), F.min("bands").alias("bands"),
+            F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("first"),
+            F.count("*").alias("copies"), F.max("grams").alias("grams"), F.min("bands").alias("bands"),
         )
     )
     banded = classes.select("node", F.explode("bands").alias("band"))
@@ -199,9 +199,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     cells = members.groupBy("part").agg(
         F.ceil(F.greatest(F.sum("grams") / CELL_GRAMS, F.count("*") / CELL_CLASSES)).cast("int").alias("cells")
     )
-    texts = rows.withColumn("text_hash", row_hash(F.col("text"))).join(
-        members.select("node", "part", "copies", "first.*"), ["doc_id", "text_hash"]
-    )
+    first = F.struct("doc_id", row_hash(F.col("text")).alias("text_hash"))  # as one value, so that NULL ids match
+    texts = rows.select("text", first.alias("first")).join(members.select("node", "part", "copies", "first"), "first")
     dealt = (
         texts.dropDuplicates(["node"]).join(cells, "part")
         .select("node", "part", "copies", F.arrow_udf(_grams, "binary")(F.col("text")).alias("grams"), "cells")
@@ -215,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = connected_components(compared.where("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")))
     labelled = classes.join(grouped, F.col("node") == F.col("id"), "left").select(
-        "node", "copies", F.col("first.doc_id").alias("doc_id"), F.coalesce("label", "node").alias("label")
+        "node", "copies", "doc_id", F.coalesce("label", "node").alias("label")
     )
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     answers = (
