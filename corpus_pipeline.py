@@ -15,33 +15,42 @@ from strata.llm.frames import free_name, read_table, row_hash
 from strata.session import new_run_root
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids`` (one column); a NULL id only matches a NULL id."""
-    name = free_name(docs, "id")
-    gone = ids.toDF(name).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+def with_row_id(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add what tells documents apart, and its name: the id, or its absence, and the text's hash.
+
+    Documents that share an id, or have none, but not the text are thus judged one by one.
+    """
+    name = free_name(docs, "row")
+    parts = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), row_hash(F.col("text")).alias("text_hash")]
+    return docs.withColumn(name, F.struct(*parts)), name
+
+
+def without(named: DataFrame, name: str, gone: DataFrame) -> DataFrame:
+    """The documents whose row id is not in ``gone`` (one column), without the row id."""
+    return named.join(gone.toDF(name).distinct(), name, "left_anti").drop(name)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language, empty ones included."""
-    named = language.identify_languages(
-        docs, F.col("doc_id"), F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string")
+    named, name = with_row_id(docs)
+    found = language.identify_languages(
+        named, F.col(name), F.col("text"), F.col("lang"), F.col("source"), F.lit(None).cast("string")
     )
-    return without(docs, named.where(F.col("language") == language.UNKNOWN).select("key"))
+    return without(named, name, found.where(F.col("language") == language.UNKNOWN).select("key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    text_hash = free_name(docs, "text_hash")
-    rows = docs.withColumn(text_hash, row_hash(F.col("text"))).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
-    return without(rows, groups.where("doc_id <> class_id").select("doc_id"))
+    """Keep the document with the least id of each group of near duplicates; one without an id only if none has one."""
+    named, name = with_row_id(docs)
+    groups = near_duplicates.near_duplicates(named, name)
+    return without(named.dropDuplicates([name]), name, groups.where("doc_id <> class_id").select("doc_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return without(docs, found.select("doc_id"))
+    named, name = with_row_id(docs)
+    found = decontaminate.find_passages(named, read_table(spark, data_dir, "benchmark"), name)
+    return without(named, name, found.select("doc_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
