@@ -65,8 +65,8 @@ def repeated_passages(
     bound_arrow_batches(docs.sparkSession)
     units = (
         docs.select(F.col(id_column).alias("doc_id"), F.arrow_udf(_units_of, _UNITS)(F.col(text)).alias("units"))
-        .select("doc_id", F.posexplode("units").alias("unit", "u"))
-        .select("doc_id", "unit", "u.*")
+        .select("doc_id", F.posexplode_outer("units").alias("unit", "u"))  # the plain one would split texts twice
+        .where(F.col("unit").isNotNull()).select("doc_id", "unit", "u.*")
     )
     place = F.struct("doc_id", "start")
     firsts = (
