@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 OUTER_MARKS = ".,;:!?\"'()[]{}"
 _IS_MARK = np.isin(np.arange(256), list(OUTER_MARKS.encode()))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_OTHER_SPACES = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
@@ -54,6 +56,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate([[0], np.cumsum(counts)])
 
 
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, offsets, starts, ends): ``word_hashes`` and the span of each word in its text, in code points."""
+    plain = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), _OTHER_SPACES, " ")
+    hashes, offsets = word_hashes(plain)
+    _, ends, data = plain.buffers()
+    edges = np.frombuffer(ends, dtype=np.int64)[plain.offset : plain.offset + len(plain) + 1]
+    raw = np.frombuffer(data or b"", dtype=np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    inside = np.concatenate([[False], ~_IS_SPACE[raw], [False]])
+    cut = np.zeros(len(raw) + 1, dtype=bool)  # texts lie side by side
+    cut[edges] = True
+    first = np.nonzero(inside[1:] & (~inside[:-1] | cut))[0]
+    end = np.nonzero(inside[:-1] & (~inside[1:] | cut))[0]
+    points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+    before = np.repeat(points[edges[:-1]], np.diff(offsets))
+    return hashes, offsets, points[first] - before, points[end] - before
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every run of ``size`` words, by the place where the run starts."""
     if len(hashes) < size:
