@@ -2,16 +2,14 @@
 
 Passages and text are compared as sequences of words.  A window of an item's size is looked at wherever
 the text shares three consecutive words with the item: within the edits allowed, such a run always
-remains.  Each window and its item then take the same random walks (the CGK embedding): a walk
-repeats or passes a word depending on the word itself, so that after an edit the two soon fall into step
-again, and the edit distance becomes a Hamming distance.  Every walk compares a few sampled places; a window that
-agrees with its item in all of them, on any walk, is a candidate.  The number of walks follows from
-the recall wanted.  Candidates are aligned exactly, and only those within the edits allowed count.
+remains.  An edit breaks at most three of an item's runs of three words and moves those after it by at most one
+word.  So a window within the edits allowed shares a known number of runs, all displaced about equally, and
+those with fewer are passed over without a loss, whatever the item's length.  The others are
+aligned exactly, and only those within the edits allowed count.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -26,12 +24,7 @@ from strata.llm.words import gram_hashes, word_hashes
 SEED_WORDS = 3
 MIN_WORDS = 8
 EDIT_SHARE = 0.2
-RECALL = 0.995
-#: How often a single walk finds a window with as many edits as allowed, at least.
-WALK_RECALL = 0.15
-SAMPLES = 3
 ITEM_BLOCK_BYTES = 32 << 20
-_PLACES = 1 << 22
 
 
 def edits_allowed(words: int, share: float = EDIT_SHARE) -> int:
@@ -62,7 +55,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class PassageIndex:
     """Benchmark items ready to be found in batches of texts."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, share: float, recall: float, min_words: int):
+    def __init__(self, ids: pa.Array, texts: pa.Array, share: float, min_words: int):
         hashes, offsets = word_hashes(texts)
         keep = np.nonzero(np.diff(offsets) >= min_words)[0]
         self.ids = ids.take(pa.array(keep))
@@ -75,29 +68,10 @@ class PassageIndex:
         self.seeds = seeds[order]
         self.seed_item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.seed_place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
-        walks = math.ceil(math.log(1 - recall) / math.log(1 - WALK_RECALL))
-        random = np.random.default_rng(7)
-        steps = int(1.5 * self.sizes.max(initial=1)) + 1
-        self.turns = random.integers(0, 1 << 63, (walks, steps), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.sampled = random.random((walks, SAMPLES))
-        words, starts = np.concatenate([*self.items, np.zeros(1, np.uint64)]), np.cumsum(self.sizes) - self.sizes
-        own = np.arange(len(self.items))
-        self.expected = self._walks(words, starts, np.arange(len(self.items)))
-
-    def _walks(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The words that every walk over each window meets at the sampled steps; walks x windows x samples."""
-        sizes, last = self.sizes[items], len(words) - 1
-        when = (self.sampled[:, None, :] * 1.5 * sizes[None, :, None]).astype(np.int64)
-        path = np.zeros((int(when.max(initial=0)) + 1, len(self.turns), len(items)), dtype=np.int32)
-        for step in range(len(path) - 1):
-            word = words[np.minimum(starts + path[step], last)]
-            path[step + 1] = path[step] + ((word * self.turns[:, step, None]) >> np.uint64(63)).astype(np.int32)
-        walk, window = np.indices(when.shape[:2])
-        place = path[when, walk[:, :, None], window[:, :, None]]
-        return np.where(place < sizes[:, None], words[np.minimum(starts[:, None] + place, last)], np.uint64(0))
-
-    def windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(starts, items): windows that share a seed with an item, aligned on that seed."""
+        self.least = np.maximum(self.sizes - SEED_WORDS + 1 - SEED_WORDS * self.edits, 1)
+
+    def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(starts, items): windows that share as many seeds with an item as the edits allowed must leave."""
         grams = gram_hashes(hashes, SEED_WORDS)
         if not len(self.seeds) or not len(grams):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -108,20 +82,13 @@ class PassageIndex:
         count = np.searchsorted(self.seeds, grams[places], "right") - first
         places, first, count = (x[count > 0] for x in (places, first, count))
         hit = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        starts = np.maximum(np.repeat(places, count) - self.seed_place[hit], 0)
-        pairs = np.unique(starts * len(self.items) + self.seed_item[hit])
-        return pairs // len(self.items), pairs % len(self.items)
-
-    def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that agree with their item on at least one walk."""
-        starts, items = self.windows(hashes)
-        agrees = np.zeros(len(starts), dtype=bool)
-        at_once = max(1, _PLACES // max(1, self.turns.size))
-        for first in range(0, len(starts), at_once):
-            part = slice(first, first + at_once)
-            met = self._walks(hashes, starts[part], items[part])
-            agrees[part] = (met == self.expected[:, items[part]]).all(axis=2).any(axis=0)
-        return starts[agrees], items[agrees]
+        items, most = self.seed_item[hit], int(self.sizes.max())
+        span = len(hashes) + 2 * most  # keeps the windows of different items apart
+        shared = np.sort(items * span + np.repeat(places, count) - self.seed_place[hit] + most)
+        windows, first = np.unique(shared, return_index=True)
+        items = windows // span
+        enough = np.searchsorted(shared, windows + self.edits[items], "right") - first >= self.least[items]
+        return np.maximum(windows[enough] % span - most, 0), items[enough]
 
     def find(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int, int, int]]:
         """(text, item, first word, end word, edits) of every passage in a batch of texts."""
@@ -135,7 +102,7 @@ class PassageIndex:
                 if start + size <= offsets[text + 1]:
                     found.add((text, item, start - int(offsets[text]), start + size - int(offsets[text]), 0))
                     continue
-            low, high = max(int(offsets[text]), start - edits), min(int(offsets[text + 1]), start + size + edits)
+            low, high = max(int(offsets[text]), start - 2 * edits), min(int(offsets[text + 1]), start + size + 2 * edits)
             cost, begin, end = align(words, hashes[low:high])
             if cost <= edits:
                 found.add((text, item, low + begin - int(offsets[text]), low + end - int(offsets[text]), cost))
@@ -144,7 +111,7 @@ class PassageIndex:
 
 def find_passages(
     docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text",
-    edit_share: float = EDIT_SHARE, recall: float = RECALL, min_words: int = MIN_WORDS,
+    edit_share: float = EDIT_SHARE, min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """(doc_id, item_id, start, end, edits): where documents hold an item, in code points, end exclusive.
 
@@ -165,7 +132,7 @@ def find_passages(
     for block in range(blocks):
         own = usable.where(F.pmod(row_hash("text"), F.lit(blocks)) == block).toArrow()
         ids, texts = (own.column(name).combine_chunks() for name in ("item_id", "text"))
-        index = PassageIndex(ids, texts, edit_share, recall, min_words)
+        index = PassageIndex(ids, texts, edit_share, min_words)
         sent = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
