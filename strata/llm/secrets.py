@@ -25,10 +25,8 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A run of 20 or more characters of the common encodings that has a digit and a letter.
-TOKEN = (
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-)
+#: A run of 20 or more characters of the common encodings.
+TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ASSIGNED_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
 HEX_DIGITS = "0123456789abcdef"
@@ -105,9 +103,15 @@ def _normal_tail(z: Column) -> Column:
 
 def _encoded(token: Column) -> Column:
     """(codes, size): the token's characters as positions from 1 in the alphabet of its inferred encoding."""
-    is_hex, is_base32 = token.rlike("^[0-9a-fA-F]+$"), token.rlike("^[A-Z2-7]+$")
-    alphabet = F.when(is_hex, F.lit(HEX_DIGITS)).when(is_base32, F.lit(BASE32)).otherwise(F.lit(BASE64))
-    plain = F.when(is_hex, F.lower(token)).otherwise(F.translate(token, "-_=", "+/+"))
+    is_hex, is_one_case = token.rlike("^[0-9a-fA-F]+$"), token.rlike("^([A-Z]+|[a-z]+)$")
+    is_letters, is_base32 = token.rlike("^[A-Za-z]+$"), token.rlike("^[A-Z2-7]+$")
+    alphabet = (
+        F.when(is_hex, F.lit(HEX_DIGITS)).when(is_one_case, F.lit(BASE64[:26])).when(is_letters, F.lit(BASE64[:52]))
+        .when(is_base32, F.lit(BASE32)).otherwise(F.lit(BASE64))
+    )
+    plain = (
+        F.when(is_hex, F.lower(token)).when(is_one_case, F.upper(token)).otherwise(F.translate(token, "-_=", "+/+"))
+    )
     codes = F.transform(
         F.sequence(F.lit(1), F.char_length(token)), lambda i: F.position(F.substr(plain, i, F.lit(1)), alphabet)
     )
