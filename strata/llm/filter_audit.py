@@ -37,19 +37,19 @@ def text_failures(text: Column) -> dict[str, Column]:
     }
 
 
-def failure_cells(docs: DataFrame, failures: Mapping[str, Column], copies: str) -> DataFrame:
+def failure_cells(docs: DataFrame, flags: DataFrame, failures: Mapping[str, Column], copies: str) -> DataFrame:
     """(part, cells): the counts of every set of failed filters, one bit per filter in the order of names.
 
-    ``docs`` has doc_id, part, text, good and toxic.  ``copies`` names one more filter, failed by every document whose
-    text a smaller doc_id has, in whatever part.  Rows that share an id aren't copies of each other; rows without an id
-    are copies of nothing.  Copies are counted per text before they meet, so a text may make up most of the corpus.
+    ``docs`` has doc_id, part and text, ``flags`` at most one row of doc_id, good and toxic per id.  ``copies`` names one
+    more filter, failed by every document whose text a smaller doc_id has, in whatever part.  Rows that share an id
+    aren't copies of each other; rows without an id are copies of nothing.  Texts stay where they are read: only their
+    digests and failed filters move.  Copies are counted per text before they meet, so a text may make up most of the corpus.
     """
     names = sorted([*failures, copies])
     mask = sum((F.when(test, 1 << names.index(name)).otherwise(0) for name, test in failures.items()), F.lit(0))
     digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
-    ids = docs.select("doc_id", "part", digest.alias("digest"), mask.alias("mask"), "good", "toxic").groupBy(
-        "doc_id", "part", "digest", "mask"
-    ).agg(F.count("*").alias("n"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
+    judged = docs.select("doc_id", "part", digest.alias("digest"), mask.alias("mask"))
+    ids = judged.join(flags, "doc_id", "left").groupBy("doc_id", "part", "digest", "mask").agg(F.count("*").alias("n"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
     sums = [F.sum(m).alias(m) for m in MEASURES]
     texts = ids.groupBy("digest", "part", "mask", F.col("doc_id").isNull().alias("unnamed")).agg(
         *sums, F.min(F.struct("doc_id", *MEASURES)).alias("first")
@@ -139,5 +139,4 @@ def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text")
     )
-    failures = text_failures(F.col("text"))
-    return audit_filters(failure_cells(docs.join(flags, "doc_id", "left"), failures, "E"), "".join(sorted([*failures, "E"])))
+    return audit_filters(failure_cells(docs, flags, text_failures(F.col("text")), "E"), "ABCDE")

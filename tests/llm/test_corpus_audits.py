@@ -115,13 +115,14 @@ def test_filter_audit_of_copies_without_ids_and_of_nothing(spark):
 
     rows = [(None, "a", "x"), (None, "a", "x"), (4, "a", "x"), (4, "b", "x"), (7, "b", "x"), (2, "c", None), (3, "c", "")]
     docs = spark.createDataFrame(rows, "doc_id long, part string, text string").selectExpr(
-        "doc_id", "part", "coalesce(text, '') AS text", "doc_id > 3 AS good", "false AS toxic"
+        "doc_id", "part", "coalesce(text, '') AS text"
     )
-    cells = filter_audit.failure_cells(docs, filter_audit.text_failures(F.col("text")), "E")
+    flags = spark.createDataFrame([(4, True, False), (7, True, False)], "doc_id long, good boolean, toxic boolean")
+    cells = filter_audit.failure_cells(docs, flags, filter_audit.text_failures(F.col("text")), "E")
     got = {tuple(r) for r in filter_audit.audit_filters(cells, "ABCDE").collect()}
     assert got == plain_audit(rows, {4: (True, False), 7: (True, False)})
     assert filter_audit.audit_filters(
-        filter_audit.failure_cells(docs.where("false"), {"A": F.lit(True)}, "E"), "AE").collect() == []
+        filter_audit.failure_cells(docs.where("false"), flags, {"A": F.lit(True)}, "E"), "AE").collect() == []
 
 
 def plain_rule(url):
