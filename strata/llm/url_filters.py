@@ -76,8 +76,8 @@ def join_by_key(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame
     packed = table.select(*keys, F.struct(*values).alias("_cold"), "pages")
     is_hot = F.col("pages") >= table.agg(F.sum("pages")).scalar() * HOT_SHARE
     hot = packed.where(is_hot).select(*keys, F.col("_cold").alias("_hot"))
-    cold = packed.where(~is_hot).select(*keys, "_cold", F.lit(0).cast("long").alias("_spread"))
-    spread = F.when(F.col("_hot").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(*rows.columns))
+    cold = packed.where(~is_hot).select(*keys, "_cold", F.xxhash64(*keys).alias("_spread"))
+    spread = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
     found = rows.join(F.broadcast(hot), keys, "left").withColumn("_spread", spread).join(cold, [*keys, "_spread"], "left")
     return found.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
