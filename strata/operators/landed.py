@@ -9,8 +9,6 @@ and each micro-batch of the file stream.
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +22,7 @@ LINES_SCHEMA = "file_path string, file_modified_at timestamp, line_no int, line
 def is_json_object(line: Column) -> Column:
     """True when the text is one JSON object and nothing after it."""
     alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return F.json_object_keys(line).isNotNull() & F.coalesce(alone, F.lit(False))
+    return line.rlike(r"^[ \t\r\n]*\{") & F.coalesce(alone, F.lit(False))
 
 
 def contract_struct(columns: Sequence[str]) -> str:
@@ -37,24 +35,46 @@ def parsed_fields(line: Column, columns: Sequence[str]) -> Column:
     return F.from_json(line, contract_struct(columns))
 
 
-def as_written(line: Column, name: str, value: Column) -> Column:
-    """A number, flat array or flat object exactly as the line has it.
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 
-    Parsing writes numbers anew (12.50 becomes 12.5).  The text after the column's name is taken
-    instead when it parses to the same value.
+
+def member_pattern(depth: int = 64) -> str:
+    """A pattern that finds the members of a valid JSON object one by one, each with its value as group 1.
+
+    Strings and nested arrays and objects are passed over whole, down to ``depth`` levels.  Nothing is ever tried twice,
+    so long lines take time in proportion to their length.
     """
-    key = re.escape(json.dumps(name, ensure_ascii=False))
-    raw = F.regexp_extract(line, key + r"\s*:\s*(-?[0-9][0-9.eE+-]*|\[[^\[\]]*\]|\{[^{}]*\})", 1)
-    again = F.from_json(F.concat(F.lit('{"x":'), raw, F.lit("}")), "x string")["x"]
-    return F.when(value.rlike(r"^[-0-9\[{]") & (raw != "") & (again == value), raw).otherwise(value)
+    nested = rf"""[\[{{](?:[^\[\]{{}}"']++|{_STRING})*+[\]}}]"""
+    for _ in range(depth - 1):
+        nested = rf"""[\[{{](?:[^\[\]{{}}"']++|{_STRING}|{nested})*+[\]}}]"""
+    return rf"""(?s)\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|{nested}|[^\s,\[\]{{}}"']++)"""
+
+
+def member_text(value: Column) -> Column:
+    """A JSON value as text: what a string says, NULL for ``null``, anything else exactly as it is written."""
+    plain = F.substring(value, F.lit(2), F.length(value) - 2)
+    said = F.when(value.contains("\\"), F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]).otherwise(plain)
+    return F.when(value.rlike("^[\"']"), said).when(value != "null", value)
 
 
 def bronze_rows(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Contract columns (all text) of every line that is one JSON object, plus ``keep`` columns."""
-    parsed = lines.where(is_json_object(F.col("line"))).select(
-        *[F.col(c) for c in keep], F.col("line").alias("_line"), parsed_fields(F.col("line"), columns).alias("_j")
+    """Contract columns (all text) of every line that is one JSON object, plus ``keep`` columns.
+
+    Each line is split into its members once, whatever the number of columns.  Of a repeated key the last value counts.
+    Only lines nested deeper than the pattern goes are parsed instead, which writes their numbers anew.
+    """
+    line = F.col("line")
+    members = F.struct(
+        F.reverse(F.json_object_keys(line)).alias("_names"),
+        F.reverse(F.regexp_extract_all(line, F.lit(member_pattern()), F.lit(1))).alias("_values"),
+    )
+    # filters on the columns stay above a generator; pushed below, they would split the line again for each column
+    members = lines.where(is_json_object(line)).select(*keep, line.alias("_line"), F.inline(F.array(members)))
+    whole = F.size("_names") == F.size("_values")
+    value = {c: F.get("_values", F.array_position("_names", c).cast("int") - 1) for c in columns}
+    return members.select(
+        *keep, *[F.when(whole, member_text(value[c])).otherwise(parsed_fields(F.col("_line"), [c])[c]).alias(c) for c in columns]
     )
-    return parsed.select(*[F.col(c) for c in keep], *[as_written(F.col("_line"), c, F.col("_j")[c]).alias(c) for c in columns])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

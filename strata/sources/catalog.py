@@ -240,16 +240,6 @@ class TableStore:
         self._commit(name, commit)
         return commit
 
-    def reserve_stream_path(self, name: str, properties: Mapping[str, str] | None = None) -> str:
-        """The folder a streaming sink appends to; created on the first run, reused on restarts."""
-        head = self.current(name)
-        if head is not None and head.operation == "stream":
-            return head.path
-        version = self._next_version(name)
-        path = f"{self.table_dir(name)}/v{version:06d}"
-        self._commit(name, Commit(version, path, "stream", dict(properties or {}), ()))
-        return path
-
     def write_batch(
         self, df: DataFrame, name: str, batch_id: int, properties: Mapping[str, str] | None = None
     ) -> None:
@@ -261,10 +251,12 @@ class TableStore:
         """
         if batch_id in self.committed_batches(name):
             return
-        path = self.reserve_stream_path(name, properties)
-        df.write.mode("overwrite").parquet(f"{path}/{_batch_folder(batch_id)}")
         head = self.current(name)
-        self._commit(name, Commit(head.version, path, "stream", dict(head.properties), (), batch_id))
+        if head is None or head.operation != "stream":
+            version = self._next_version(name)
+            head = Commit(version, f"{self.table_dir(name)}/v{version:06d}", "stream", dict(properties or {}))
+        df.write.mode("overwrite").parquet(f"{head.path}/{_batch_folder(batch_id)}")
+        self._commit(name, Commit(head.version, head.path, "stream", dict(head.properties), (), batch_id))
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         head = self.current(name)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.orders import first_arrivals
 from strata.sources.catalog import TableStore
-from strata.sources.landing import read_landing
+from strata.streaming.arrivals import stream_new_lines
 
 
 def _day(column: str):
@@ -49,8 +49,6 @@ def dedup_stream(
 ) -> None:
     """Append first arrivals of not yet emitted events to ``out_table`` (with a ``_day`` column
     used to narrow later look-ups to the days a micro-batch holds)."""
-    lines = read_landing(spark, landing_path, file_format, stream=True,
-                         max_files_per_trigger=max_files_per_trigger, logical_root=logical_root)
     cols = list(contract)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -63,13 +61,8 @@ def dedup_stream(
             firsts = firsts.join(emitted, cond, "left_anti")
         store.write_batch(firsts.sortWithinPartitions("_day"), out_table, batch_id)
 
-    query = (
-        lines.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream_new_lines(spark, store, landing_path, out_table, checkpoint, process, file_format, logical_root,
+                     max_files_per_trigger)
 
 
 def with_copies(emitted: DataFrame, bronze: DataFrame, contract: Sequence[str]) -> DataFrame:

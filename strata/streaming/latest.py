@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.orders import latest_order_state, typed_events
 from strata.sources.catalog import TableStore
-from strata.sources.landing import read_landing
+from strata.streaming.arrivals import stream_new_lines
 
 STATE_COLUMNS = ["order_id", "account_id", "amount", "currency", "status", "event_time", "file_modified_at",
                  "file_path", "line_no", "events", "first_seen_at"]
@@ -88,8 +88,6 @@ def latest_status_stream(
     batch); every ``compact_every`` batches, and at the end of the run, the partial states are
     upserted into the state table by order_id.
     """
-    lines = read_landing(spark, landing_path, file_format, stream=True,
-                         max_files_per_trigger=max_files_per_trigger, logical_root=logical_root)
     last = {"batch": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -101,13 +99,8 @@ def latest_status_stream(
         if (batch_id + 1) % compact_every == 0:
             compact(store, out_table, batch_id)
 
-    query = (
-        lines.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream_new_lines(spark, store, landing_path, out_table, checkpoint, process, file_format, logical_root,
+                     max_files_per_trigger)
     if last["batch"] is not None:
         compact(store, out_table, last["batch"])
 

@@ -27,7 +27,7 @@ from strata.operators.orders import (
 )
 from strata.operators.transform import apply_rules
 from strata.sources.catalog import TableStore
-from strata.sources.landing import read_landing
+from strata.streaming.arrivals import stream_new_lines
 from strata.streaming.dedup import within_days
 
 ON_TIME_COLUMNS = ["currency", "order_id", "amount", "event_time"]
@@ -54,8 +54,6 @@ def paid_windows_stream(
 ) -> None:
     """Run until every present file is consumed; tables ``{prefix}_late``, ``_seen``,
     ``_on_time`` and ``_horizon`` hold the stream's state and results."""
-    lines = read_landing(spark, landing_path, file_format, stream=True,
-                         max_files_per_trigger=max_files_per_trigger, logical_root=logical_root)
     contract = list(spec.select_columns)
     late_t, seen_t, on_time_t, horizon_t = (f"{prefix}_{s}" for s in ("late", "seen", "on_time", "horizon"))
 
@@ -93,13 +91,8 @@ def paid_windows_stream(
         finally:
             batch.unpersist()
 
-    query = (
-        lines.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream_new_lines(spark, store, landing_path, f"{prefix}_windows", checkpoint, process, file_format, logical_root,
+                     max_files_per_trigger)
 
 
 def hourly_from_stream(store: TableStore, prefix: str = "partner_orders") -> DataFrame:

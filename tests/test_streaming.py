@@ -7,8 +7,10 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from strata.operators.landed import LINES_SCHEMA, bronze_rows
 from strata.operators.orders import latest_order_state, typed_events
 from strata.plans import ingest, partner
 from strata.plans.workspace import Workspace
@@ -167,6 +169,60 @@ def test_a_table_of_landed_lines_in_many_files_streams_whole(spark, sf001, tmp_p
     assert partner.stream_bronze(again, table_as_landing(path), "lines").count() == before
 
 
+def _as_texts(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_rewritten_and_compacted_tables_of_landed_lines_add_only_unseen_lines(spark, sf001, tmp_path):
+    given = spark.read.parquet(f"{sf001}/landed_files.parquet").persist()
+    path, half = str(tmp_path / "landed_files.parquet"), "crc32(file_path) % 2 = 0"
+    ws = Workspace.open(spark, sf001)
+    contract = partner.partner_spec(ws).select_columns
+
+    def streamed(store_root=ws.store.root):
+        again = Workspace.open(spark, sf001, root=store_root)  # as after a restart
+        return _as_texts(partner.stream_bronze(again, table_as_landing(path), "lines"))
+
+    pq.write_table(given.where(half).toArrow(), path)
+    assert streamed() == _as_texts(bronze_rows(given.where(half), contract))
+    pq.write_table(given.toArrow(), path)  # the same file, written anew with all lines
+    assert streamed() == _as_texts(bronze_rows(given, contract))
+    assert streamed() == _as_texts(bronze_rows(given, contract))
+    more = given.limit(5).selectExpr("concat(file_path, '.copy') file_path", "file_modified_at", "line_no", "line")
+    pq.write_table(given.union(more).toArrow(), path)
+    assert streamed() == _as_texts(bronze_rows(given.union(more), contract))
+
+
+def test_lines_of_one_delivered_file_in_several_stored_files_all_arrive(spark, sf001, tmp_path):
+    ws, path = Workspace.open(spark, sf001), str(tmp_path / "landed_files.parquet")
+    lines = spark.createDataFrame(
+        [("a.json", T0, n, _event(n, "created", n)) for n in range(1, 9)], LINES_SCHEMA).persist()
+    expected = 0
+    for part in ("line_no IN (1, 2, 5)", "line_no IN (3, 4, 8)", "true"):
+        lines.where(part).write.mode("append").parquet(path)
+        expected = min(expected + 3, 8)
+        assert partner.stream_bronze(ws, table_as_landing(path), "lines").count() == expected
+    assert [r.order_ref for r in ws.table("partner_orders_bronze").orderBy("order_ref").collect()] == list("12345678")
+
+
+def test_values_come_back_as_written(spark):
+    # made-up lines: the contract's names inside nested values, brackets in strings, repeated and escaped keys
+    cases = {
+        '{"meta":{"amount":3},"amount":12.50}': ("12.50", None),
+        '{"meta":{"amount":12.50},"amount":"12.5"}': ("12.5", None),
+        '{"lines":[{"o":[1.50, 2e3, "]}"]}, {} ],"amount":-0.10}': ("-0.10", '[{"o":[1.50, 2e3, "]}"]}, {} ]'),
+        ' { "amo\\u0075nt" : true , "lines" : "a\\"b\\n[" } ': ("true", 'a"b\n['),
+        '{"amount":1,"lines":null,"amount":"2"}': ("2", None),
+        '{"amount":"","lines":{"amount":[[[1.0]]]}}': ("", '{"amount":[[[1.0]]]}'),
+        '{}': (None, None),
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "line_no int, line string")
+    got = bronze_rows(rows, ["amount", "lines"], keep=["line_no"]).orderBy("line_no").collect()
+    assert [(r.amount, r.lines) for r in got] == list(cases.values())
+    deep = spark.createDataFrame([('{"amount":1.50,"lines":' + "[" * 99 + "]" * 99 + "}",)], "line string")
+    assert bronze_rows(deep, ["lines"]).first()[0] == "[" * 99 + "]" * 99
+
+
 def test_every_group_reports_its_outcome(spark, sf001):
     got = {r.dataflow_group: r.outcome for r in ingest.ingest_given_groups(spark, sf001).collect()}
     assert got == {"crm_core": "succeeded", "partner_feed": "succeeded", "finance": "blocked", "marketing": "failed"}
