@@ -6,8 +6,8 @@ spec needs a newer engine, then per entity (in dataflow_id order)
 * land bronze — a full snapshot of ``raw_table`` for ``delta`` specs, an incremental file
   stream for ``cloudfiles`` specs — or read the bronze that another system landed;
 * build silver — column rules, then quality rules measured on the transformed rows before any
-  drop; the new silver is written first and published only if no fail rule is violated, so a
-  failing update leaves the previous silver current (write-audit-publish, one scan of bronze);
+  drop; silver is written only if no fail rule is violated, so a failing update leaves the previous
+  silver current (one scan of bronze);
 * stamp both tables with the spec's properties overridden by provenance keys, and lay each out
   by the ``cluster_by`` columns it has.
 """
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import GENERATOR
-from strata.operators.quality import ExpectationFailed, keep_valid, metrics_rows, observe_rules
+from strata.operators.quality import METRICS_SCHEMA, ExpectationFailed, keep_valid, rule_metrics
 from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, spec_status
 from strata.operators.transform import apply_rules, select_contract
 from strata.plans.workspace import Workspace, new_id, now_utc
-from strata.sources.catalog import cluster_rows
 from strata.sources.landing import table_as_landing
+from strata.session import evaluated_once
 from strata.streaming.bronze import land_file_stream
 
 PROVENANCE_KEYS = ("generated_by", "pf.dataflow_id", "pf.spec_version", "pf.framework_version", "pf.env")
@@ -142,45 +142,29 @@ def land_files(ws: Workspace, spec: EntitySpec) -> DataFrame:
 
 
 def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Transform, measure every rule before drops, drop, and publish unless a fail rule is hit.
+    """Transform, measure every rule before drops, and write silver unless a fail rule is violated.
 
-    Returns the per-rule metrics (dataflow_id, action, rule_name, passed, failed), which are
-    also appended to the quality log.
+    Bronze is read and transformed once: the rules are measured on the kept rows, and nothing is written when a
+    fail rule is hit.  Returns the per-rule metrics (dataflow_id, action, rule_name, passed, failed), which are also
+    appended to the quality log.
     """
     if not spec.rules:
         raise ValueError(f"{spec.entity}: no column rules, so silver would have no columns")
-    transformed = apply_rules(bronze, spec.rules)
-    rules = list(spec.expectations)
-    _, silver_cluster = layer_clustering(spec, list(bronze.columns), list(transformed.columns))
-    if silver_cluster:
-        # Range-partition before the metrics are observed: the range bounds are sampled by a
-        # separate job, which must not pass through the observation and count rows twice.
-        transformed = cluster_rows(transformed, silver_cluster)
-    observed, obs = observe_rules(transformed, rules, f"quality-{spec.dataflow_id}-{new_id()}")
-    silver = keep_valid(observed, spec.rules_for("drop"))
-    holder: dict = {}
-
-    def audit() -> None:
-        values = obs.get if obs is not None else {"_rows": None}
-        holder["rows"] = metrics_rows(rules, values, spec.dataflow_id) if obs is not None else []
-        failed = [m for m in holder["rows"] if m[1] == "fail" and m[4] > 0]
-        if failed:
-            raise ExpectationFailed(f"{spec.entity}: fail rules violated: {[(m[2], m[4]) for m in failed]}")
-
-    try:
+    _, silver_cluster = layer_clustering(spec, list(bronze.columns), [r.target for r in spec.rules])
+    with evaluated_once(apply_rules(bronze, spec.rules)) as transformed:
+        found = [tuple(m) for m in rule_metrics(transformed, list(spec.expectations), spec.dataflow_id).collect()]
+        metrics = ws.spark.createDataFrame(found, METRICS_SCHEMA)
+        if found:
+            logged = metrics.select(F.lit(run_id).cast("string").alias("run_id"), "*", F.lit(now_utc()).alias("measured_at"))
+            ws.store.write(logged, QUALITY_LOG, "append")
+        violated = [(rule, failed) for _, action, rule, _, failed in found if action == "fail" and failed > 0]
+        if violated:
+            raise ExpectationFailed(f"{spec.entity}: fail rules violated: {violated}")
         ws.store.write(
-            silver, spec.silver_table, "overwrite", cluster_by=silver_cluster,
-            properties=provenance(spec, ws.engine_version, ws.environment), audit=audit, partitioned=True,
+            keep_valid(transformed, spec.rules_for("drop")), spec.silver_table, "overwrite", cluster_by=silver_cluster,
+            properties=provenance(spec, ws.engine_version, ws.environment), kept=True,
         )
-    finally:
-        if "rows" in holder and holder["rows"]:
-            log = ws.spark.createDataFrame(
-                holder["rows"], "dataflow_id string, action string, rule_name string, passed bigint, failed bigint"
-            ).select(F.lit(run_id).cast("string").alias("run_id"), "*", F.lit(now_utc()).alias("measured_at"))
-            ws.store.write(log, QUALITY_LOG, "append")
-    return ws.spark.createDataFrame(
-        holder.get("rows", []), "dataflow_id string, action string, rule_name string, passed bigint, failed bigint"
-    )
+    return metrics
 
 
 def ingest_entity(ws: Workspace, spec: EntitySpec, run_id: str | None = None) -> EntityOutcome:

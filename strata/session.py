@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "strata.warehouse.dir"
@@ -48,6 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or target).rstrip("/")
 
 
+@contextmanager
+def evaluated_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several uses in a row: the first keeps its rows on the executors' disks, the others read those.
+
+    Rows lost with an executor are computed again.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives executor loss, unlike a local checkpoint."""
     checkpoint_root(df.sparkSession)

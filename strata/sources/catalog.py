@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import evaluated_once
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -55,25 +58,17 @@ class Commit:
     batch_id: int | None = None
 
 
-def range_partitions(df: DataFrame) -> int:
-    """Partitions for a clustered write: about one per input split, at least the shuffle setting.
-
-    The input is split by ``spark.sql.files.maxPartitionBytes``, so clustered output files stay
-    near that size however large the table grows (planning only; no job runs).
-    """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
-
-
 def cluster_rows(df: DataFrame, columns) -> DataFrame:
-    """Range-partition by the cluster columns into input-sized partitions.
+    """Range-partition by the cluster columns, into about one partition per partition of ``df``, and sort within.
 
-    A hash of the row's plain columns breaks ties, so the rows of a hot or NULL key spread over
-    several partitions.
+    Spark samples ``df`` for the ranges before it moves the rows, so ``df`` should be cheap to read twice.  A hash
+    of the row's plain columns breaks ties, so the rows of a hot or NULL key spread over several partitions.
     """
     keys = [F.col(f"`{c}`") for c in columns]
     hashable = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType) and f.dataType != T.VariantType()]
-    return df.repartitionByRange(range_partitions(df), *keys, F.xxhash64(*[F.col(f"`{c}`") for c in hashable]))
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    ranged = df.repartitionByRange(partitions, *keys, F.xxhash64(*[F.col(f"`{c}`") for c in hashable]))
+    return ranged.sortWithinPartitions(*keys)
 
 
 def _batch_folder(batch_id: int) -> str:
@@ -197,26 +192,21 @@ class TableStore:
         properties: Mapping[str, str] | None = None,
         audit: Callable[[], None] | None = None,
         batch_id: int | None = None,
-        partitioned: bool = False,
+        kept: bool = False,
     ) -> Commit:
         """Write ``df`` as the next version (``overwrite``) or into the current one (``append``).
 
         ``cluster_by`` range-partitions and sorts the rows so that files hold narrow, ordered
         ranges of those columns (readers skip files by their min/max statistics).  ``audit``
         runs after the data is written and before the commit; if it raises, nothing is
-        committed and the previous version stays current.  ``partitioned`` says the rows are
-        already range-partitioned by ``cluster_by`` (only the in-file sort is left to do).
+        committed and the previous version stays current.  ``kept`` says that ``df`` reads rows that are
+        kept already, so that clustering them needs no copy of its own.
         The first append to a given table carries its rows over, as the written table shadows it.
         """
         if mode == "append" and not self.is_written(name) and self.exists(name):
             given = self.read(name)
             df = given.unionByName(df, allowMissingColumns=True)
         cols = list(cluster_by)
-        if cols:
-            keys = [F.col(f"`{c}`") for c in cols]
-            if not partitioned:
-                df = cluster_rows(df, cols)
-            df = df.sortWithinPartitions(*keys)
         head = self.current(name)
         if mode == "append" and head is not None:
             path, version = head.path, head.version
@@ -229,7 +219,11 @@ class TableStore:
             props = dict(properties or (head.properties if head else {}))
         else:
             raise ValueError(f"unknown write mode {mode!r}")
-        df.write.mode("append").parquet(path)
+        if cluster_by:
+            with nullcontext(df) if kept else evaluated_once(df) as rows:
+                cluster_rows(rows, cluster_by).write.mode("append").parquet(path)
+        else:
+            df.write.mode("append").parquet(path)
         if audit is not None:
             audit()
         commit = Commit(version, path, mode, props, tuple(cols), batch_id)
