@@ -12,8 +12,7 @@ from strata.functions.rules import quote_name
 from strata.functions.timestamps import mark_timestamp
 from strata.operators import changes as ops
 from strata.operators.spec import EntitySpec, load_entity_specs
-from strata.operators.telemetry import upsert_marks
-from strata.plans.telemetry import MARK_SCHEMA, MARKS
+from strata.plans.telemetry import MARK_LOG, MARK_SCHEMA, stored_marks
 from strata.plans.workspace import Workspace, new_id, now_utc
 
 VERSION_ORDER = ["SystemModstamp", "LastModifiedDate"]
@@ -39,7 +38,7 @@ def merge_current_versions(ws: Workspace, spec: EntitySpec, rows: DataFrame, sil
 def stored_mark(ws: Workspace, source: str, entity: str):
     """(cursor_column, mark as a UTC datetime or None) from the marks table; None if no row."""
     rows = (
-        ws.store.read(MARKS)
+        stored_marks(ws)
         .where((F.col("source") == source) & (F.col("entity") == entity))
         .select("cursor_column", "last_value", mark_timestamp(F.col("last_value")).alias("mark"))
         .limit(1)
@@ -83,7 +82,7 @@ def opportunity_silver_merge(spark, data_dir: str) -> DataFrame:
     ws = Workspace.open(spark, data_dir, label="changes")
     spec = _spec(ws, "crm_core", "opportunity")
     merged = merge_current_versions(ws, spec, ws.store.read(spec.bronze_table), ws.store.read(spec.silver_table))
-    ws.store.write(merged, spec.silver_table, "overwrite")
+    ws.store.write(merged, spec.silver_table)
     return ws.store.read(spec.silver_table)
 
 
@@ -130,11 +129,11 @@ def opportunity_cursor_backfill(
         rows = newer.where(col <= F.lit(first + step))
         silver = ws.store.read(spec.silver_table)
         merged = merge_current_versions(ws, spec, rows, silver)
-        ws.store.write(merged, spec.silver_table, "overwrite")
+        ws.store.write(merged, spec.silver_table)
         top = rows.agg(F.max(col).cast("string").alias("v"), F.max(col).alias("t")).first()
         observed = ws.spark.createDataFrame(
             [("crm_core", spec.entity, cursor, top["v"], run_id, now_utc())], MARK_SCHEMA
         )
-        ws.store.write(upsert_marks(ws.store.read(MARKS), observed), MARKS, "overwrite")
+        ws.store.append(observed, MARK_LOG)
         mark = top["t"]
     return ws.store.read(spec.silver_table)

@@ -117,7 +117,7 @@ def land_snapshot(ws: Workspace, spec: EntitySpec) -> DataFrame:
     bronze = select_contract(raw, spec.select_columns)
     bronze_cluster, _ = layer_clustering(spec, bronze.columns, [r.target for r in spec.rules])
     ws.store.write(
-        bronze, spec.bronze_table, "overwrite", cluster_by=bronze_cluster,
+        bronze, spec.bronze_table, cluster_by=bronze_cluster,
         properties=provenance(spec, ws.engine_version, ws.environment),
     )
     return ws.store.read(spec.bronze_table)
@@ -156,12 +156,12 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
         metrics = ws.spark.createDataFrame(found, METRICS_SCHEMA)
         if found:
             logged = metrics.select(F.lit(run_id).cast("string").alias("run_id"), "*", F.lit(now_utc()).alias("measured_at"))
-            ws.store.write(logged, QUALITY_LOG, "append")
+            ws.store.append(logged, QUALITY_LOG)
         violated = [(rule, failed) for _, action, rule, _, failed in found if action == "fail" and failed > 0]
         if violated:
             raise ExpectationFailed(f"{spec.entity}: fail rules violated: {violated}")
         ws.store.write(
-            keep_valid(transformed, spec.rules_for("drop")), spec.silver_table, "overwrite", cluster_by=silver_cluster,
+            keep_valid(transformed, spec.rules_for("drop")), spec.silver_table, cluster_by=silver_cluster,
             properties=provenance(spec, ws.engine_version, ws.environment), kept=True,
         )
     return metrics
@@ -189,9 +189,9 @@ def report_tombstones(ws: Workspace, group: str, run_id: str | None) -> list:
     dead = status.where(~F.col("active")).select("dataflow_group", "dataflow_id", "entity")
     rows = dead.collect()
     if rows:
-        ws.store.write(
+        ws.store.append(
             dead.select(F.lit(run_id).cast("string").alias("run_id"), "*", F.lit(now_utc()).alias("reported_at")),
-            TOMBSTONE_LOG, "append",
+            TOMBSTONE_LOG,
         )
     return [r.dataflow_id for r in rows]
 
@@ -266,8 +266,8 @@ def land_lines_batch(ws: Workspace, spec: EntitySpec, lines: DataFrame) -> DataF
     props = provenance(spec, ws.engine_version, ws.environment)
     bronze = bronze_rows(lines, spec.select_columns)
     bronze_cluster, _ = layer_clustering(spec, bronze.columns, [r.target for r in spec.rules])
-    ws.store.write(bronze, spec.bronze_table, "overwrite", cluster_by=bronze_cluster, properties=props)
-    ws.store.write(malformed_lines(lines), f"{spec.bronze_table}_quarantine", "overwrite")
+    ws.store.write(bronze, spec.bronze_table, cluster_by=bronze_cluster, properties=props)
+    ws.store.write(malformed_lines(lines), f"{spec.bronze_table}_quarantine")
     return ws.store.read(spec.bronze_table)
 
 
@@ -394,7 +394,7 @@ def quality_quarantine_opportunity(spark, data_dir: str) -> DataFrame:
     spec = _spec(ws, "crm_core", "opportunity")
     rows = quarantined(apply_rules(ws.store.read(spec.bronze_table), spec.rules), spec.rules_for("drop"))
     name = f"{spec.silver_table}_quarantine"
-    ws.store.write(rows, name, "overwrite", properties=provenance(spec, ws.engine_version, ws.environment))
+    ws.store.write(rows, name, properties=provenance(spec, ws.engine_version, ws.environment))
     return ws.store.read(name)
 
 

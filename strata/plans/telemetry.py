@@ -4,7 +4,7 @@ The run log appends one row per active entity of a group with the total rows of
 silver tables (bronze first: its count survives a silver error) and a state; a table that
 cannot be read marks the entity failed with up to 300 characters of the error and the job
 goes on.  For succeeded entities with a cursor column the observed maximum is upserted into
-the stored marks; the count and the maximum come from one scan.
+the log of marks; the count and the maximum come from one scan.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from strata.operators import anomaly
 from strata.operators import run_history as rh
 from strata.operators.spec import active_specs, load_entity_specs
-from strata.operators.telemetry import count_and_mark, high_water_mark as _hwm, mark_regressions, upsert_marks
+from strata.operators.telemetry import (
+    count_and_mark, high_water_mark as _hwm, latest_marks, mark_regressions, upsert_marks,
+)
 from strata.plans.recon import NoActiveEntity
 from strata.plans.workspace import Workspace, new_id, now_utc
 
 LOG = logging.getLogger(__name__)
 RUNS = "ingestion_runs"
 MARKS = "watermarks"
+MARK_LOG = "watermark_log"
 RUN_SCHEMA = (
     "run_id string, source string, entity string, trigger_type string, bronze_table string, "
     "silver_table string, bronze_count bigint, silver_count bigint, state string, started_at timestamp, "
@@ -46,7 +49,7 @@ def _bronze_count(bronze: DataFrame, spec) -> tuple:
 
 
 def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type: str = "schedule",
-            runs_table: str = RUNS, marks_table: str = MARKS) -> DataFrame:
+            runs_table: str = RUNS) -> DataFrame:
     """Append one run row per active entity of ``group`` and upsert observed marks; returns the rows."""
     run_id = run_id or new_id()
     specs = load_entity_specs(ws.specs(), group)
@@ -70,18 +73,27 @@ def run_log(ws: Workspace, group: str, run_id: str | None = None, trigger_type:
         if state == "succeeded" and spec.cursor_column and spec.bronze_table and mark is not None:
             marks.append((group, spec.entity, spec.cursor_column, mark, run_id, now_utc()))
     logged = ws.spark.createDataFrame(rows, RUN_SCHEMA)
-    ws.store.write(logged, runs_table, "append")
+    ws.store.append(logged, runs_table)
     if marks:
         try:
-            stored = ws.store.read(marks_table)
-            merged = upsert_marks(stored, ws.spark.createDataFrame(marks, MARK_SCHEMA))
-            ws.store.write(merged, marks_table, "overwrite")
+            ws.store.append(ws.spark.createDataFrame(marks, MARK_SCHEMA), MARK_LOG)
         except Exception as exc:
             # a mark that cannot be stored only warns; the run rows are already written
             LOG.warning("high-water marks of %s not stored: %s", group, str(exc)[:300])
     return ws.store.read(runs_table).where(F.col("run_id") == run_id)
 
 
+def stored_marks(ws: Workspace) -> DataFrame:
+    """Every entity's current mark: its latest logged one, else the one in the table of earlier marks.
+
+    Marks are only ever appended, so groups that log at the same time keep each other's marks.
+    """
+    earlier = ws.store.read(MARKS) if ws.store.exists(MARKS) else ws.spark.createDataFrame([], MARK_SCHEMA)
+    if not ws.store.exists(MARK_LOG):
+        return earlier
+    return upsert_marks(earlier, latest_marks(ws.store.read(MARK_LOG)))
+
+
 def bronze_view(ws: Workspace, spec) -> DataFrame | None:
     """The entity's bronze: the table if it exists, else — for a snapshot-fed entity — the raw
     table narrowed to the contract, which is exactly what landing would write."""
@@ -137,17 +149,16 @@ def high_water_mark(spark, data_dir: str) -> DataFrame:
 
 
 def watermark_upsert(spark, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Stored marks merged with the newly observed ones; written back as the marks table."""
+    """Log the newly observed marks; every entity's mark after that."""
     ws = Workspace.open(spark, data_dir, label="marks")
-    merged = upsert_marks(ws.store.read(MARKS), observed_marks(ws, "crm_core", run_id or new_id()))
-    ws.store.write(merged, MARKS, "overwrite")
-    return ws.store.read(MARKS)
+    ws.store.append(observed_marks(ws, "crm_core", run_id or new_id()), MARK_LOG)
+    return stored_marks(ws)
 
 
 def watermark_regression(spark, data_dir: str) -> DataFrame:
     """Entities whose newly observed mark is earlier than the stored one."""
     ws = Workspace.open(spark, data_dir, label="marks")
-    return mark_regressions(ws.store.read(MARKS), observed_marks(ws, "crm_core", new_id()))
+    return mark_regressions(stored_marks(ws), observed_marks(ws, "crm_core", new_id()))
 
 
 def _runs(spark, data_dir: str) -> DataFrame:
@@ -217,5 +228,5 @@ def recon_rate_trend(spark, data_dir: str) -> DataFrame:
 def run_log_with_marks(ws: Workspace, group: str) -> DataFrame:
     """Log a run of ``group`` and show each entity's state and counts with the mark stored after it."""
     logged = run_log(ws, group).select("entity", "state", "bronze_count", "silver_count")
-    marks = ws.store.read(MARKS).where(F.col("source") == group).select("entity", "last_value").distinct()
+    marks = stored_marks(ws).where(F.col("source") == group).select("entity", "last_value").distinct()
     return logged.join(marks, "entity", "left")

@@ -11,7 +11,8 @@ each table's current version with its table properties and clustering columns.
 * exactly-once streaming sinks — a stream writes into one version folder with Spark's own sink
   log, and readers see only committed files.
 
-One writer per table is assumed, as with any single-writer table layout.
+Versions have one writer per table, as with any single-writer table layout.  Rows can be appended by any
+number of writers at once: logs of runs, marks and results need no versions.
 """
 
 from __future__ import annotations
@@ -143,26 +144,34 @@ class TableStore:
 
     # -- reading ------------------------------------------------------------------------
     def is_written(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self.current(name) is not None or self._rows_at(self._added_dir(name)) is not None
 
     def input_path(self, name: str) -> str | None:
         return f"{self.inputs}/{name}.parquet" if self.inputs else None
 
+    def _rows_at(self, path: str | None) -> DataFrame | None:
+        """The Parquet rows under a folder, or None if there is nothing yet."""
+        try:
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(path) if path else None
+        except AnalysisException as exc:
+            if not _missing_path(exc):
+                raise
+            return None
+
     def read(self, name: str) -> DataFrame:
+        """The current version if there is one, else the given rows; in either case with all rows appended since."""
         head = self.current(name)
         if head is not None:
             # streamed tables hold one folder per micro-batch; what a crashed attempt left is not committed
             streamed = [c.batch_id for c in self.history(name) if (c.path, c.operation) == (head.path, "stream")]
             paths = [f"{head.path}/{_batch_folder(b)}" for b in sorted({b for b in streamed if b is not None})]
             return self.spark.read.option("recursiveFileLookup", "true").parquet(*(paths or [head.path]))
-        path = self.input_path(name)
-        if path is not None:
-            try:
-                return self.spark.read.parquet(path)
-            except AnalysisException as exc:
-                if not _missing_path(exc):
-                    raise
-        raise TableNotFound(f"table {name!r} is neither written nor given")
+        given, added = self._rows_at(self.input_path(name)), self._rows_at(self._added_dir(name))
+        if given is None and added is None:
+            raise TableNotFound(f"table {name!r} is neither written nor given")
+        if given is None or added is None:
+            return given if added is None else added
+        return given.unionByName(added, allowMissingColumns=True)
 
     def exists(self, name: str) -> bool:
         try:
@@ -183,54 +192,47 @@ class TableStore:
         head = self.current(name)
         return 1 if head is None else head.version + 1
 
+    def _added_dir(self, name: str) -> str:
+        head = self.current(name)
+        return f"{head.path if head else self.table_dir(name)}/added"
+
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table: to its current version, or beside its given rows.
+
+        Each call writes a folder of its own, so any number of writers can append at the same time.
+        """
+        df.write.parquet(f"{self._added_dir(name)}/{uuid.uuid4().hex}")
+
     def write(
         self,
         df: DataFrame,
         name: str,
-        mode: str = "overwrite",
         cluster_by: Iterable[str] = (),
         properties: Mapping[str, str] | None = None,
         audit: Callable[[], None] | None = None,
         batch_id: int | None = None,
         kept: bool = False,
     ) -> Commit:
-        """Write ``df`` as the next version (``overwrite``) or into the current one (``append``).
+        """Write ``df`` as the table's next version.
 
         ``cluster_by`` range-partitions and sorts the rows so that files hold narrow, ordered
         ranges of those columns (readers skip files by their min/max statistics).  ``audit``
         runs after the data is written and before the commit; if it raises, nothing is
         committed and the previous version stays current.  ``kept`` says that ``df`` reads rows that are
         kept already, so that clustering them needs no copy of its own.
-        The first append to a given table carries its rows over, as the written table shadows it.
         """
-        if mode == "append" and not self.is_written(name) and self.exists(name):
-            given = self.read(name)
-            df = given.unionByName(df, allowMissingColumns=True)
-        cols = list(cluster_by)
-        head = self.current(name)
-        if mode == "append" and head is not None:
-            path, version = head.path, head.version
-            props = dict(head.properties) if properties is None else dict(properties)
-            cols = cols or list(head.cluster_by)
-        elif mode in ("append", "overwrite"):
-            version = self._next_version(name)
-            # a unique folder: leftovers of an unpublished or failed attempt are never read
-            path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-            props = dict(properties or (head.properties if head else {}))
-        else:
-            raise ValueError(f"unknown write mode {mode!r}")
-        if cluster_by:
+        cols, head, version = list(cluster_by), self.current(name), self._next_version(name)
+        # a unique folder: leftovers of an unpublished or failed attempt are never read
+        path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        if cols:
             with nullcontext(df) if kept else evaluated_once(df) as rows:
-                cluster_rows(rows, cluster_by).write.mode("append").parquet(path)
+                cluster_rows(rows, cols).write.parquet(path)
         else:
-            df.write.mode("append").parquet(path)
+            df.write.parquet(path)
         if audit is not None:
             audit()
-        commit = Commit(version, path, mode, props, tuple(cols), batch_id)
-        unchanged = head is not None and (path, props, tuple(cols)) == (head.path, head.properties, head.cluster_by)
-        if mode == "append" and unchanged and batch_id is None and audit is None:
-            # rows appended to the current version are visible as written; the log has nothing new
-            return commit
+        props = dict(properties or (head.properties if head else {}))
+        commit = Commit(version, path, "overwrite", props, tuple(cols), batch_id)
         self._commit(name, commit)
         return commit
 

@@ -67,7 +67,7 @@ def compact(store: TableStore, out_table: str, upto_batch: int) -> None:
         return
     parts = _parts(store, out_table, upto_batch)
     if parts:
-        store.write(merge_states(*parts), out_table, "overwrite", batch_id=upto_batch)
+        store.write(merge_states(*parts), out_table, batch_id=upto_batch)
 
 
 def latest_status_stream(

@@ -167,10 +167,10 @@ def test_silver_merge_is_idempotent(spark, sf001):
     spec = changes._spec(ws, "crm_core", "opportunity")
     bronze = ws.store.read(spec.bronze_table)
     first = changes.merge_current_versions(ws, spec, bronze, ws.store.read(spec.silver_table))
-    ws.store.write(first, spec.silver_table, "overwrite")
+    ws.store.write(first, spec.silver_table)
     once = sorted(tuple(r) for r in ws.store.read(spec.silver_table).collect())
     again = changes.merge_current_versions(ws, spec, bronze, ws.store.read(spec.silver_table))
-    ws.store.write(again, spec.silver_table, "overwrite")
+    ws.store.write(again, spec.silver_table)
     assert sorted(tuple(r) for r in ws.store.read(spec.silver_table).collect()) == once
 
 
@@ -180,10 +180,10 @@ def test_mark_upsert_with_the_same_run_gives_the_same_rows(spark, sf001):
 
     ws = Workspace.open(spark, sf001)
     observed = telemetry.observed_marks(ws, "crm_core", "run-7")
-    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS, "overwrite")
+    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS)
     once = sorted(tuple(r)[:5] for r in ws.store.read(telemetry.MARKS).collect())
     observed = telemetry.observed_marks(ws, "crm_core", "run-7")
-    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS, "overwrite")
+    ws.store.write(upsert_marks(ws.store.read(telemetry.MARKS), observed), telemetry.MARKS)
     assert sorted(tuple(r)[:5] for r in ws.store.read(telemetry.MARKS).collect()) == once
     assert {(r[1], r[4]) for r in once if r[0] == "crm_core" and r[1] in ("opportunity", "account")} == {
         ("opportunity", "run-7"), ("account", "run-7")}
@@ -193,9 +193,9 @@ def test_backfill_restart_resumes_from_the_stored_mark(spark, sf001):
     root = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
     first = sorted(tuple(r) for r in changes.opportunity_cursor_backfill(spark, sf001, root=root).collect())
     ws = Workspace.open(spark, sf001, root=root)
-    marks = ws.store.history(changes.MARKS)
+    logged = ws.store.read(changes.MARK_LOG).count()
     mark = changes.stored_mark(ws, "crm_core", "opportunity")
     latest = ws.store.read("crm_opportunity").agg({"SystemModstamp": "max"}).first()[0]
     assert mark[1] == latest  # the mark ends at the newest row
     again = sorted(tuple(r) for r in changes.opportunity_cursor_backfill(spark, sf001, root=root).collect())
-    assert again == first and len(Workspace.open(spark, sf001, root=root).store.history(changes.MARKS)) == len(marks)
+    assert again == first and ws.store.read(changes.MARK_LOG).count() == logged > 0

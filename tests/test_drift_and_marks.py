@@ -133,7 +133,7 @@ def test_run_log_counts_bronze_first_and_goes_on(spark):
     assert rows["a"].detail and len(rows["a"].detail) <= 300
     assert (rows["b"].state, rows["b"].bronze_count) == ("failed", None)
     assert rows["a"].started_at == rows["b"].started_at
-    marks = {r.entity: r.last_value for r in ws.store.read(telemetry.MARKS).collect()}
+    marks = {r.entity: r.last_value for r in telemetry.stored_marks(ws).collect()}
     assert marks == {"a": "99"}  # a failed entity's mark is not moved
 
 
@@ -149,6 +149,25 @@ def test_marks_as_text_and_unconditional_replacement(spark):
     assert got == {"e": ("7", "r1"), "f": ("1", "r0")}
 
 
+def test_groups_that_log_at_once_keep_each_others_marks(spark):
+    details = {"cursor_column": "c"}
+    specs = specs_frame(
+        spark, spec_row("df-1", group="one", entity="a", source_details=details, target_details={"bronze_table": "t"}),
+        spec_row("df-2", group="two", entity="a", source_details=details, target_details={"bronze_table": "t"}),
+    )
+    old = [("one", "a", "c", "99", "old", T0), ("three", "a", "c", "5", "old", T0)]
+    first = _ws(spark, specs, {"t": spark.createDataFrame([(9,), (10,)], "c int"),
+                               "watermarks": spark.createDataFrame(old, telemetry.MARK_SCHEMA)})
+    second = Workspace.open(spark, first.store.inputs, root=first.store.root)
+    assert first.store.exists("watermarks") and second.store.exists("watermarks")  # both have looked before either writes
+    telemetry.run_log(first, "one", "run-1")
+    telemetry.run_log(second, "two", "run-2")
+    for ws in (first, second, Workspace.open(spark, first.store.inputs, root=first.store.root)):
+        got = {r.source: (r.last_value, r.last_run_id) for r in telemetry.stored_marks(ws).collect()}
+        assert got == {"one": ("10", "run-1"), "two": ("10", "run-2"), "three": ("5", "old")}
+        assert sorted(r.run_id for r in ws.store.read(telemetry.RUNS).collect()) == ["run-1", "run-2"]
+
+
 def test_regression_reads_iso_marks(spark):
     stored = spark.createDataFrame([("s", "e", "c", "2025-12-01T03:12:44Z", "r", T0),
                                     ("s", "f", "c", "not a time", "r", T0)], telemetry.MARK_SCHEMA)
@@ -172,6 +191,16 @@ def test_drift_changes_between_the_two_latest_fetches(spark):
                    ("acct", "missing", "Name", "resolved")]
 
 
+def test_an_empty_fields_list_removes_all_fields_and_an_error_document_none(spark):
+    docs = spark.createDataFrame([
+        _doc("d1", "Acc", ["Id"], at=T0), _doc("d2", "Acc", [], at=T0 + dt.timedelta(days=1)),
+        ("d3", "crm_main", "Acc", T0 + dt.timedelta(days=2), '{"error": "try later"}'),
+        _doc("d4", "Acc", ["Id"], at=T0 + dt.timedelta(days=3)),
+    ], DOC_DDL)
+    got = sorted((r.doc_id, r.field_name, r.change) for r in ops.field_changes(docs).collect())
+    assert got == [("d2", "Id", "removed"), ("d4", "Id", "added")]
+
+
 def test_conformance_against_brute_force(spark):
     body = {"fields": [
         {"name": "Id", "type": "id", "length": 3, "nillable": False},
