@@ -14,6 +14,7 @@ spec needs a newer engine, then per entity (in dataflow_id order)
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from strata.operators.quality import METRICS_SCHEMA, ExpectationFailed, keep_val
 from strata.operators.spec import EntitySpec, active_specs, load_entity_specs, spec_status
 from strata.operators.transform import apply_rules, select_contract
 from strata.plans.workspace import Workspace, new_id, now_utc
+from strata.sources.catalog import cluster_rows
 from strata.sources.landing import table_as_landing
 from strata.session import evaluated_once
 from strata.streaming.bronze import land_file_stream
@@ -31,6 +33,7 @@ from strata.streaming.bronze import land_file_stream
 PROVENANCE_KEYS = ("generated_by", "pf.dataflow_id", "pf.spec_version", "pf.framework_version", "pf.env")
 QUALITY_LOG = "quality_metrics"
 TOMBSTONE_LOG = "tombstone_report"
+VERSION_BATCHES = 10**15  # more micro-batches than one version of a table can have
 
 
 class VersionBlocked(Exception):
@@ -141,9 +144,14 @@ def land_files(ws: Workspace, spec: EntitySpec) -> DataFrame:
     return ws.store.read(spec.bronze_table)
 
 
-def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str | None = None) -> DataFrame:
+def build_silver(
+    ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str | None = None,
+    publish: Callable[[DataFrame, list], None] | None = None,
+) -> DataFrame:
     """Transform, measure every rule before drops, and write silver unless a fail rule is violated.
 
+    ``publish(rows, cluster columns)`` writes silver if it isn't to be replaced as a whole.
+
     Bronze is read and transformed once: the rules are measured on the kept rows, and nothing is written when a
     fail rule is hit.  Returns the per-rule metrics (dataflow_id, action, rule_name, passed, failed), which are also
     appended to the quality log.
@@ -160,23 +168,49 @@ def build_silver(ws: Workspace, spec: EntitySpec, bronze: DataFrame, run_id: str
         violated = [(rule, failed) for _, action, rule, _, failed in found if action == "fail" and failed > 0]
         if violated:
             raise ExpectationFailed(f"{spec.entity}: fail rules violated: {violated}")
-        ws.store.write(
-            keep_valid(transformed, spec.rules_for("drop")), spec.silver_table, cluster_by=silver_cluster,
-            properties=provenance(spec, ws.engine_version, ws.environment), kept=True,
-        )
+        silver = keep_valid(transformed, spec.rules_for("drop"))
+        if publish is not None:
+            publish(silver, silver_cluster)
+        else:
+            ws.store.write(silver, spec.silver_table, cluster_by=silver_cluster,
+                           properties=provenance(spec, ws.engine_version, ws.environment), kept=True)
     return metrics
 
 
+def refresh_silver(ws: Workspace, spec: EntitySpec, run_id: str | None = None) -> DataFrame:
+    """Bring silver up to date with its bronze; returns the metrics of the rows that it read.
+
+    Streamed bronze only ever grows.  As long as neither the spec nor the bronze table was replaced, only micro-batches that
+    silver lacks are transformed and added, so the metrics of all refreshes add up to those of a full build.
+    Otherwise silver is built anew.
+    """
+    bronze = ws.store.current(spec.bronze_table)
+    if bronze is None or bronze.operation != "stream":
+        return build_silver(ws, spec, ws.store.read(spec.bronze_table), run_id)
+    silver, props = ws.store.current(spec.silver_table), provenance(spec, ws.engine_version, ws.environment)
+    first = bronze.version * VERSION_BATCHES  # silver's batches tell which version of bronze they cover, and how far
+    covered = [b - first - 1 for b in ws.store.committed_batches(spec.silver_table)]
+    grows = (silver is not None and silver.operation == "stream" and silver.properties == props
+             and all(-1 <= b < VERSION_BATCHES - 1 for b in covered))
+    new = sorted(b for b in ws.store.committed_batches(spec.bronze_table) if not grows or b > max(covered))
+    if not new:
+        return ws.spark.createDataFrame([], METRICS_SCHEMA)
+
+    def add(rows: DataFrame, cluster: list) -> None:
+        ws.store.write_batch(cluster_rows(rows, cluster) if cluster else rows, spec.silver_table, first + new[-1] + 1, props,
+                             cluster_by=cluster, restart=not grows)
+
+    return build_silver(ws, spec, ws.store.read_batches(spec.bronze_table, new), run_id, publish=add)
+
+
 def ingest_entity(ws: Workspace, spec: EntitySpec, run_id: str | None = None) -> EntityOutcome:
     """Land (or read) one entity's bronze and build its silver."""
     landed = spec.lands_bronze()
     if spec.source_format == "delta" and landed:
-        bronze = land_snapshot(ws, spec)
+        land_snapshot(ws, spec)
     elif spec.source_format == "cloudfiles" and landed:
-        bronze = land_files(ws, spec)
-    else:
-        bronze = ws.store.read(spec.bronze_table)
-    build_silver(ws, spec, bronze, run_id)
+        land_files(ws, spec)
+    refresh_silver(ws, spec, run_id)
     return EntityOutcome(
         spec.dataflow_id, spec.entity, spec.bronze_table, spec.silver_table, landed,
         ws.store.read(spec.bronze_table).count(), ws.store.read(spec.silver_table).count(), "succeeded",

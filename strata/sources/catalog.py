@@ -185,7 +185,13 @@ class TableStore:
         return dict(head.properties) if head else {}
 
     def committed_batches(self, name: str) -> set:
-        return {c.batch_id for c in self.history(name) if c.batch_id is not None}
+        """The numbers of the micro-batches that the current version holds."""
+        log = self.history(name)
+        return {c.batch_id for c in log if c.batch_id is not None and c.path == log[-1].path}
+
+    def read_batches(self, name: str, batches: Iterable[int]) -> DataFrame:
+        """Only the rows of some micro-batches of a streamed table."""
+        return self.spark.read.parquet(*[f"{self.current(name).path}/{_batch_folder(b)}" for b in batches])
 
     # -- writing ------------------------------------------------------------------------
     def _next_version(self, name: str) -> int:
@@ -237,22 +243,23 @@ class TableStore:
         return commit
 
     def write_batch(
-        self, df: DataFrame, name: str, batch_id: int, properties: Mapping[str, str] | None = None
+        self, df: DataFrame, name: str, batch_id: int, properties: Mapping[str, str] | None = None,
+        cluster_by: Iterable[str] = (), restart: bool = False,
     ) -> None:
         """Idempotent append of one stream micro-batch.
 
         The batch gets its own folder inside the table's stream folder, overwritten if the batch
         is replayed after a failure, and is then committed with its id; a committed batch is
-        skipped.  Readers see each batch's rows once.
+        skipped.  Readers see each batch's rows once.  ``restart`` begins a new version with this batch.
         """
-        if batch_id in self.committed_batches(name):
+        if batch_id in self.committed_batches(name) and not restart:
             return
         head = self.current(name)
-        if head is None or head.operation != "stream":
+        if head is None or head.operation != "stream" or restart:
             version = self._next_version(name)
             head = Commit(version, f"{self.table_dir(name)}/v{version:06d}", "stream", dict(properties or {}))
         df.write.mode("overwrite").parquet(f"{head.path}/{_batch_folder(batch_id)}")
-        self._commit(name, Commit(head.version, head.path, "stream", dict(head.properties), (), batch_id))
+        self._commit(name, Commit(head.version, head.path, "stream", dict(head.properties), tuple(cluster_by), batch_id))
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         head = self.current(name)

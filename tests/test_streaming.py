@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -223,6 +224,33 @@ def test_values_come_back_as_written(spark):
     assert bronze_rows(deep, ["lines"]).first()[0] == "[" * 99 + "]" * 99
 
 
+def test_refreshing_silver_reads_new_batches_only_and_equals_a_full_build(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    ws = _workspace(spark, sf001, folder)
+    spec = partner.partner_spec(ws)
+    reads, read_batches = [], ws.store.read_batches
+    ws.store.read_batches = lambda name, batches: reads.append(list(batches)) or read_batches(name, batches)
+    refreshed = []
+    for n, lines in enumerate([FILE1, FILE2, None, [_event(3, "paid", 9, amount="x"), _event(None, "paid", 9)]]):
+        if lines:
+            _land(folder, f"{n}.json", lines, 10 * n)
+        ingest.land_files(ws, spec)
+        refreshed.append(ingest.refresh_silver(ws, spec).collect())
+    assert reads == [[0], [1], [2]] and refreshed[2] == []
+
+    full = _workspace(spark, sf001, folder)
+    metrics = ingest.build_silver(full, spec, ws.table(spec.bronze_table)).collect()
+    assert _as_texts(ws.table(spec.silver_table)) == _as_texts(full.table(spec.silver_table))
+    for m in metrics:
+        parts = [r for rows in refreshed for r in rows if (r.action, r.rule_name) == (m.action, m.rule_name)]
+        assert (sum(r.passed for r in parts), sum(r.failed for r in parts)) == (m.passed, m.failed)
+
+    changed = replace(spec, spec_version=99)  # another spec builds silver anew from all batches
+    ingest.refresh_silver(ws, changed)
+    assert reads[-1] == [0, 1, 2]
+    assert _as_texts(ws.table(spec.silver_table)) == _as_texts(full.table(spec.silver_table))
+
+
 def test_every_group_reports_its_outcome(spark, sf001):
     got = {r.dataflow_group: r.outcome for r in ingest.ingest_given_groups(spark, sf001).collect()}
     assert got == {"crm_core": "succeeded", "partner_feed": "succeeded", "finance": "blocked", "marketing": "failed"}
