@@ -211,6 +211,9 @@ def ingest_entity(ws: Workspace, spec: EntitySpec, run_id: str | None = None) ->
     elif spec.source_format == "cloudfiles" and landed:
         land_files(ws, spec)
     refresh_silver(ws, spec, run_id)
+    if ws.database:
+        for name in [spec.bronze_table] * landed + [spec.silver_table]:
+            ws.store.register(name, ws.database)
     return EntityOutcome(
         spec.dataflow_id, spec.entity, spec.bronze_table, spec.silver_table, landed,
         ws.store.read(spec.bronze_table).count(), ws.store.read(spec.silver_table).count(), "succeeded",

@@ -21,6 +21,7 @@ class Workspace:
     engine_version: str = ENGINE_VERSION
     environment: str = "dev"
     spec_table: str = "dataflow_spec"
+    database: str | None = None  # catalog database that ingested tables are registered in
     landing_roots: dict = field(default_factory=dict)  # spec path -> physical folder
     landing_formats: dict = field(default_factory=dict)  # spec path -> layout of that folder
 

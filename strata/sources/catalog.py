@@ -44,6 +44,10 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+# names that Spark sets itself and refuses in TBLPROPERTIES
+RESERVED_PROPERTIES = ("provider", "location", "owner", "external", "is_managed_location")
+
+
 class TableNotFound(Exception):
     """A table is neither written in the store nor among the given inputs."""
 
@@ -72,6 +76,11 @@ def cluster_rows(df: DataFrame, columns) -> DataFrame:
     return ranged.sortWithinPartitions(*keys)
 
 
+def sql_text(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _batch_folder(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -261,6 +270,36 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{head.path}/{_batch_folder(batch_id)}")
         self._commit(name, Commit(head.version, head.path, "stream", dict(head.properties), tuple(cluster_by), batch_id))
 
+    def register(self, name: str, database: str) -> None:
+        """Point the session catalog's table ``database``.``name`` at the current version, with its properties.
+
+        Others then query the table by name, and ``SHOW TBLPROPERTIES`` tells where it comes from.  Files stay as they are.
+        Properties whose names Spark reserves for itself stay out.  Sessions that have read the table see its new version
+        after ``REFRESH TABLE``.
+        """
+        head, table = self.current(name), f"`{database}`.`{name}`"
+        if head is None:
+            raise TableNotFound(f"table {name!r} is not written")
+        schema = self.read(name).schema
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).schema != schema:
+            self.spark.sql(f"DROP TABLE {table}")  # an external table's files stay
+        location = sql_text(head.path)
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {location}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        shown = [r.key for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()]
+        old = [k for k in shown if k not in head.properties and not k.startswith("option.")]
+        if old:
+            self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(sql_text, old))})")
+        props = [f"{sql_text(k)} = {sql_text(v)}" for k, v in head.properties.items()
+                 if v is not None and k not in RESERVED_PROPERTIES]
+        if props:
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({', '.join(props)})")
+        self.spark.catalog.refreshTable(table)
+
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         head = self.current(name)
         if head is None:

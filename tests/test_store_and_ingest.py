@@ -168,6 +168,30 @@ def test_provenance_equals_the_properties_read_back_from_written_tables(spark, s
     assert "crm_opportunity" not in written  # external bronze is read, never written
 
 
+def test_ingested_tables_are_queried_by_name_with_their_properties(spark):
+    row = spec_row("df-1", group="g", entity="thing", source_format="delta", source_details={"raw_table": "raw_thing"},
+                   select_columns=["id"], rules=[rule("id", "thing_id")], properties={"team": "it's \\me", "owner": "x"})
+    ws = _workspace(spark, [row], {"raw_thing": spark.createDataFrame([("a",), ("b",)], "id string")})
+    ws.database = "named_tables"
+    ingest.ingest_group(ws, "g")
+    other = spark.newSession()
+
+    def properties(name):
+        shown = other.sql(f"SHOW TBLPROPERTIES named_tables.{name}").collect()
+        return {r.key: r.value for r in shown if not r.key.startswith("option.")}
+
+    for name, column in (("thing_bronze", "id"), ("thing_silver", "thing_id")):
+        assert {**properties(name), "owner": "x"} == ws.store.properties(name)
+        assert properties(name)["team"] == "it's \\me"
+        assert [r[0] for r in other.sql(f"SELECT {column} FROM named_tables.{name} ORDER BY 1").collect()] == ["a", "b"]
+
+    ws.store.write(spark.createDataFrame([(7, "x")], "n int, m string"), "thing_silver", properties={"pf.env": "test"})
+    ws.store.register("thing_silver", "named_tables")
+    other.catalog.refreshTable("named_tables.thing_silver")
+    assert [tuple(r) for r in other.sql("SELECT * FROM named_tables.thing_silver").collect()] == [(7, "x")]
+    assert properties("thing_silver") == {"pf.env": "test"}
+
+
 def test_set_properties_keeps_the_data_version(spark):
     store = _store(spark)
     store.write(spark.range(3), "t", properties={"a": "1"}, cluster_by=["id"])
