@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.frames import bound_arrow_batches, free_name, read_table
+from strata.llm.frames import bound_arrow_batches, free_name, read_table, row_hash
 from strata.llm.words import gram_hashes, word_places
 
 MIN_WORDS = 10
@@ -193,12 +193,16 @@ def without_passages(
 ) -> DataFrame:
     """Cut the passages out of the texts and add ``kept``: the (start, end) spans that stay, as they were.
 
-    Documents without passages keep their text, NULL included, and have NULL in ``kept``.
+    Documents without passages keep their text, NULL included, and have NULL in ``kept``; an existing column of that name
+    is replaced.  So do rows of one id, or without one, that differ in their texts: no passage tells whose it is.
     """
     key, cuts = free_name(docs, "key"), free_name(docs, "cuts")
     by_doc = passages.groupBy(F.col("doc_id").alias(key)).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias(cuts)
     )
+    digest, same = row_hash(F.col(text)), free_name(docs, "same")
+    clear = docs.groupBy(F.col(id_column).alias(same)).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    by_doc = by_doc.join(clear.where("low = high"), F.col(key).eqNullSafe(F.col(same)), "left_semi")
     starts = F.concat(F.array(F.lit(0)), F.col(f"{cuts}.end"))
     ends = F.concat(F.col(f"{cuts}.start"), F.array(F.char_length(text)))
     kept = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: s["start"] < s["end"])
