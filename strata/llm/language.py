@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.llm.frames import bound_arrow_batches, read_table
 from strata.session import cut_lineage
 
-LANGUAGES = ("de", "en", "es", "fr")
+DECLARED_SHARE = 0.001  # of all declarations; there are thus at most 1000 languages
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 TRUST = 0.9
@@ -50,6 +50,13 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return buckets, first, np.maximum(offsets[1:] - 2, first)
 
 
+def declared_languages(rows: DataFrame, share: float = DECLARED_SHARE) -> tuple[str, ...]:
+    """The languages that at least ``share`` of all rows with a declaration name, in order."""
+    named = rows.where(~F.col("declared").isin("", UNKNOWN)).groupBy("declared").agg(F.count("*").alias("n"))
+    common = named.where(F.col("n") >= named.agg(F.sum("n")).scalar() * share)
+    return tuple(sorted(r["declared"] for r in common.collect()))
+
+
 def trigram_counts(docs: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Counts by language and trigram bucket over all rows of (text, declared); languages x buckets values."""
 
@@ -124,10 +131,11 @@ def _smoothed(counts: str, prior: Column) -> Column:
 
 def identify_languages(
     docs: DataFrame, key: Column, text: Column, declared: Column, host: Column, suffix: Column,
-    languages: tuple[str, ...] = LANGUAGES, trust: float = TRUST,
+    languages: tuple[str, ...] | None = None, trust: float = TRUST,
 ) -> DataFrame:
     """(key, language, probability): each row's most probable language, or ``und`` for none of ``languages``.
 
+    By default these are the languages that enough rows declare; where none does, every row is ``und``.
     A NULL or empty text is ``und`` with probability 1; for one without words, the other evidence decides.
     A NULL or unlisted declaration says nothing; NULL hosts and suffixes each count as one.  Repeated rows
     are each answered; an empty table gives no rows; other columns of ``docs`` are not looked at.
@@ -138,6 +146,7 @@ def identify_languages(
         key.alias("key"), text.alias("text"), F.coalesce(tag, F.lit("")).alias("declared"),
         F.coalesce(host, F.lit("")).alias("host"), F.coalesce(suffix, F.lit("")).alias("suffix"),
     )
+    languages = declared_languages(rows) if languages is None else languages
     names, size = [*languages, UNKNOWN], len(languages) + 1
     model = trigram_model(trigram_counts(rows, languages))
     scored = cut_lineage(rows.withColumn("scores", text_evidence(model)(F.col("text"))).drop("text"))

@@ -9,7 +9,9 @@ from itertools import permutations
 
 import pytest
 
-from strata.llm import divergence, filter_audit, url_filters
+from pyspark.sql import functions as F
+
+from strata.llm import divergence, filter_audit, language, repeats, url_filters
 
 DOCS = "doc_id long, text string, lang string, source string, rank int, p long"
 
@@ -63,6 +65,30 @@ def test_divergence_of_all_documents(spark, sf001):
     assert {tuple(r) for r in got} == plain_divergence([tuple(r) for r in docs])
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    repeated, own = " ".join(f"w{i}" for i in range(30)), " ".join(f"own{i}" for i in range(30))
+    rows = [(1, repeated), (2, repeated), (3, repeated), (3, own), (None, repeated), (None, own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.without_passages(docs, repeats.repeated_passages(docs)).collect()
+    assert sorted((r.text for r in got if r.doc_id == 3)) == sorted([repeated, own])
+    assert sorted((r.text for r in got if r.doc_id is None)) == sorted([repeated, own])
+    assert [r.text for r in got if r.doc_id == 2] == [""]
+
+
+def test_languages_are_those_that_rows_declare(spark):
+    # made-up languages with words of their own
+    words = {"xx": "baka lomi tuna rive sola", "yy": "qurz wexq zzaw prrk xuqq"}
+    rows = [(i, f"{words[lang]} {words[lang]}", lang) for i, lang in enumerate(["xx", "yy"] * 30)]
+    rows += [(100, words["xx"], None), (101, words["yy"], None), (102, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    nothing = F.lit(None).cast("string")
+    args = [F.col("doc_id"), F.col("text"), F.col("lang"), nothing, nothing]
+    got = {r.key: r.language for r in language.identify_languages(docs, *args).collect()}
+    assert (got[0], got[1], got[100], got[101], got[102]) == ("xx", "yy", "xx", "yy", "und")
+    undeclared = docs.withColumn("lang", nothing)
+    assert {r.language for r in language.identify_languages(undeclared, *args).collect()} == {"und"}
+
+
 def plain_audit(docs, flags):
     """Each order applied step by step; ``docs`` holds (doc_id, source, text), ``flags`` doc_id: (good, toxic)."""
     least = {}
@@ -111,8 +137,6 @@ def test_filter_audit_equals_applying_every_order(spark, request, scale):
 
 
 def test_filter_audit_of_copies_without_ids_and_of_nothing(spark):
-    from pyspark.sql import functions as F
-
     rows = [(None, "a", "x"), (None, "a", "x"), (4, "a", "x"), (4, "b", "x"), (7, "b", "x"), (2, "c", None), (3, "c", "")]
     docs = spark.createDataFrame(rows, "doc_id long, part string, text string").selectExpr(
         "doc_id", "part", "coalesce(text, '') AS text"
