@@ -254,10 +254,11 @@ def _listed(spans: Column) -> Column:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its secret spans, their counts by kind and a digest of the named ones."""
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind) for kind in KINDS if kind != "random"],
         F.sha2(_listed(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
+        count("random"),
     )
