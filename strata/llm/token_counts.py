@@ -21,7 +21,8 @@ from strata.llm.frames import bound_arrow_batches, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 20
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_CHARACTERS = 1 << 25
+PIECE_OVERHEAD = 32  # what remembering a piece takes besides its characters
 _SAFE_BOUNDARY = re.compile(r"(?<=[^\W_])(?= [^\W_])")
 
 
@@ -33,14 +34,15 @@ def safe_pieces(text: str) -> list[str]:
 class PieceCounter:
     """Token counts of texts through the counts of their pieces; ``encode`` maps texts to token lists."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], remembered: int = REMEMBERED_PIECES):
-        self.encode, self.remembered, self.known = encode, remembered, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable], remembered: int = REMEMBERED_CHARACTERS):
+        self.encode, self.remembered, self.known, self.held = encode, remembered, {}, 0
 
     def count(self, texts: list[str]) -> list[int]:
         pieces = [safe_pieces(text) for text in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
+        if self.held > self.remembered:
+            self.known, self.held = {}, 0
         new = list(set().union(*pieces) - self.known.keys())
+        self.held += sum(map(len, new)) + PIECE_OVERHEAD * len(new)
         self.known.update(zip(new, map(len, self.encode(new)), strict=True))
         return [sum(map(self.known.__getitem__, p)) for p in pieces]
 
