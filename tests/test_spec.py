@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,30 +13,26 @@ from strata.operators import spec as ops
 from tests.helpers import rule, spec_row, specs_frame
 
 
-def _parts(spark, text):
-    return spark.createDataFrame([(text,)], "v string").select(version_parts(F.col("v")).alias("p")).first()["p"]
-
-
 def _allowed(spark, text, engine):
     df = spark.createDataFrame([(text,)], "v string")
     return df.select(version_allowed(F.col("v"), engine).alias("a")).first()["a"]
 
 
-def test_version_parts(spark):
-    assert _parts(spark, "1.2.3") == [1, 2, 3]
-    assert _parts(spark, "2.0") == [2, 0]
-    assert _parts(spark, " 1.3.0 ") == [1, 3, 0]
-    assert _parts(spark, "2.0.0-rc1") == [0, 0, 0]
-    assert _parts(spark, "1.2.3.4") == [1, 2, 3]
+def test_versions_compare_by_their_first_three_numbers(spark):
+    draw = random.Random(11)
+    pieces = ["0", "4", "7", "12", "03", " 5", "+6", "x", "8b", ""]
+    versions = [".".join(draw.choices(pieces[: draw.choice([6, 10])], k=draw.randint(1, 5))) for _ in range(300)]
 
+    def numbers(version):
+        kept = [part.strip() for part in version.strip().split(".")[:3]]
+        return [int(k) for k in kept] if all(re.fullmatch("[+-]?[0-9]+", k) for k in kept) else [0, 0, 0]
 
-def test_version_ordering(spark):
-    assert _allowed(spark, "1.0.0", "1.0.0")
-    assert _allowed(spark, "0.9.0", "1.0.0")
-    assert not _allowed(spark, "2.0.0", "1.0.0")
-    assert _allowed(spark, None, "1.0.0")
-    assert _allowed(spark, "", "1.0.0")
-    assert _allowed(spark, "   ", "1.0.0")
+    rows = spark.createDataFrame([(v,) for v in [*versions, None]], "v string")
+    got = {r.v: (r.parts, r.ok) for r in rows.select(
+        "v", version_parts(F.col("v")).alias("parts"), version_allowed(F.col("v"), "4.7.12").alias("ok")).collect()}
+    for v in versions:
+        assert got[v] == (numbers(v), not v.strip() or numbers(v) <= [4, 7, 12]), v
+    assert got[None][1]
 
 
 def test_version_edge_cases(spark):
