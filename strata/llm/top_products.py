@@ -21,6 +21,7 @@ from strata.llm.frames import read_table, row_hash
 from strata.session import cut_lineage
 
 QUERY_BLOCK = 8192
+PRODUCTS = 1 << 21  # scores that a worker holds at once, 16 MB for each of its matrices
 SEEDS = 1024
 LEADING_SHARE = 0.25
 _FOUND = "query_id long, vec_id long, score long"
@@ -61,7 +62,8 @@ class QueryBlock:
     def search(self, batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
         """The block's best pairs among vectors that arrive by descending length."""
         best = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        for batch in batches:
+        height = max(PRODUCTS // max(len(self.ids), 1), 1)
+        for batch in (whole[i : i + height] for whole in batches for i in range(0, len(whole), height)):
             vectors = as_matrix(batch["vector"], self.vectors.shape[1])
             slack = 1e-6 * (1 + self.length.max(initial=0) * np.linalg.norm(vectors, axis=1).max(initial=0))
             if (self.length * np.linalg.norm(vectors, axis=1).max(initial=0) + slack < self.floor).all():
