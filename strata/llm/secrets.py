@@ -49,20 +49,31 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _running_totals(steps: Column) -> Column:
-    """Cumulative sums of an integer array, over blocks so that many elements stay cheap."""
-    sums = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / _BLOCK).cast("int")),
-        lambda b: _total(F.slice(steps, b * _BLOCK + 1, F.lit(_BLOCK)), "int"),
-    )
-
-    def up_to(blocks: Column, i: Column) -> Column:
-        block = F.floor(i / _BLOCK).cast("int")
-        return _total(F.slice(blocks, F.lit(1), block), "int") + _total(
-            F.slice(steps, block * _BLOCK + 1, i - block * _BLOCK + 1), "int"
+def _running(values: Column, join: Callable[[Column], Column]) -> Column:
+    """``join`` (a sum or maximum) of an integer array up to each place, over blocks so that many elements stay cheap."""
+    def over_blocks(all_: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _BLOCK).cast("int")),
+            lambda b: join(F.slice(all_, b * _BLOCK + 1, F.lit(_BLOCK))),
         )
 
-    return _let(sums, lambda blocks: F.transform(steps, lambda _, i: up_to(blocks, i)))
+        def up_to(done: Column, i: Column) -> Column:
+            block = F.floor(i / _BLOCK).cast("int")
+            own = join(F.slice(all_, block * _BLOCK + 1, i - block * _BLOCK + 1))
+            return join(F.array(join(F.slice(done, F.lit(1), block)), own))
+
+        return _let(blocks, lambda done: F.transform(all_, lambda _, i: up_to(done, i)))
+
+    return _let(values, over_blocks)
+
+
+def _sum(values: Column) -> Column:
+    return _total(values, "int")
+
+
+def _most(values: Column) -> Column:
+    """The greatest of some places in a text, 0 if there are none."""
+    return F.coalesce(F.array_max(values), F.lit(0))
 
 
 def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None) -> Column:
@@ -82,7 +93,7 @@ def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
         )
 
     def placed(p: Column) -> Column:
-        return _let(steps(p), lambda s: F.arrays_zip(p["found"].alias("match"), _running_totals(s).alias("start")))
+        return _let(steps(p), lambda s: F.arrays_zip(p["found"].alias("match"), _running(s, _sum).alias("start")))
 
     matches = _let(pieces, placed)
     kept = F.filter(matches, lambda m: keep(m["match"])) if keep else matches
@@ -217,34 +228,44 @@ def find_secrets(docs: DataFrame, text: str = "text", share: float = FALSE_DISMI
         bound = F.coalesce(*[F.when(length == n, F.lit(b)) for n, b in bounds.items()], F.lit(LAST_BIN + 1))
         return _let(randomness(F.array(token)), lambda p: _bin(F.get(p, F.lit(0)))) < bound
 
-    apart = F.filter(
-        F.col(likely), lambda s: ~F.exists(F.col(base), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    )
+    def apart(spans: Column) -> Column:
+        """The sorted spans without random ones that touch others; random ones never touch each other."""
+        ends = _running(F.transform(spans, lambda s: F.when(s["kind"] == "random", 0).otherwise(s["end"])), _most)
+        free = lambda done, s, i: (F.get(done, i) <= s["start"]) & (
+            F.coalesce(F.get(spans, i + 1)["start"], s["end"]) >= s["end"]
+        )
+        return _let(ends, lambda done: F.filter(spans, lambda s, i: (s["kind"] != "random") | free(done, s, i)))
+
     return (
         docs.withColumn(base, F.coalesce(named, F.array().cast(_NONE)))
         .withColumn(likely, F.coalesce(_spans(column, TOKEN, "random", looks_random), F.array().cast(_NONE)))
-        .withColumn("secrets", F.array_sort(F.concat(F.col(base), apart)))
+        .withColumn("secrets", _let(F.array_sort(F.concat(F.col(base), F.col(likely))), apart))
         .drop(base, likely)
     )
 
 
 def redact(docs: DataFrame, text: str = "text", placeholder: str = PLACEHOLDER) -> DataFrame:
     """Replace every span of ``secrets`` in the text, overlapping ones together; rows without spans keep theirs."""
-    spans, column = F.col("secrets"), F.col(text)
-    covered = F.transform(  # the end of everything before each span
-        spans, lambda s, i: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda x: x["end"])), F.lit(0))
-    )
-    pieces = F.transform(
-        F.arrays_zip(spans.alias("span"), covered.alias("done")),
-        lambda x: F.when(
-            (x["span"]["start"] >= x["done"]),
-            F.concat(
-                F.substr(column, x["done"] + 1, x["span"]["start"] - x["done"]), F.lit(placeholder)
-            ),
-        ).otherwise(F.lit("")),
-    )
-    rest = F.substr(column, F.array_max(F.transform(spans, lambda s: s["end"])) + 1)
-    return docs.withColumn(text, F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(column))
+    column, placed = F.col(text), free_name(docs, "placed")
+    ends = _running(F.transform("secrets", lambda s: s["end"]), _most)
+    gaps = _let(ends, lambda done: F.transform(  # what lies between the end of all spans before and each span
+        "secrets", lambda s, i: F.struct(F.coalesce(F.get(done, i - 1), F.lit(0)).alias("start"), s["start"].alias("end"))
+    ))
+
+    def joined(block: Column) -> Column:
+        """The gaps of a block, each with its placeholder, cut from the block's own stretch of text."""
+        first = F.get(block, F.lit(0))["start"]
+        size = F.greatest(F.array_max(F.transform(block, lambda g: g["end"])) - first, F.lit(0))
+        return _let(F.substr(column, first + 1, size), lambda stretch: F.array_join(F.transform(block, lambda g: F.when(
+            g["end"] >= g["start"],
+            F.concat(F.substr(stretch, g["start"] - first + 1, g["end"] - g["start"]), F.lit(placeholder)),
+        ).otherwise(F.lit(""))), ""))
+
+    blocks = F.sequence(F.lit(0), F.floor((F.size(placed) - 1) / _BLOCK).cast("int"))
+    pieces = F.transform(blocks, lambda b: _let(F.slice(placed, b * _BLOCK + 1, F.lit(_BLOCK)), joined))
+    rest = F.substr(column, F.array_max(F.transform("secrets", lambda s: s["end"])) + 1)
+    clean = F.when(F.size("secrets") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(column)
+    return docs.withColumn(placed, gaps).withColumn(text, clean).drop(placed)
 
 
 def _listed(spans: Column) -> Column:
