@@ -12,14 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.frames import number_rows, read_table
+from strata.llm.frames import bound_arrow_batches, number_rows, read_table
+from strata.llm.token_counts import token_counter, tokenizer_path
 from strata.session import cut_lineage
 
 WINDOW = 2048
 BUCKETS = 16
 TOKEN_BUDGET = 32768
-#: A run of letters and digits, or any other visible character.
-WORD_OR_MARK = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
 
 
 def bucket_bounds(counts: dict[int, int], buckets: int) -> list[int]:
@@ -88,11 +87,12 @@ def pack_sequences(
     )
 
 
-def word_tokens(text: str = "text") -> Column:
-    """The number of words and marks in a text."""
-    return F.regexp_count(F.col(text), F.lit(WORD_OR_MARK))
+def pack_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """``pack_sequences`` by the token counts of a tokenizer file."""
+    bound_arrow_batches(docs.sparkSession)
+    return pack_sequences(docs, token_counter(path)(F.col(text)))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's windows with their length bucket, batch and place in it."""
-    return pack_sequences(read_table(spark, data_dir, "documents"), word_tokens())
+    return pack_texts(read_table(spark, data_dir, "documents"), tokenizer_path())
