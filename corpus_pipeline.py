@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, near_duplicates, packing, secrets
+from strata.llm import decontaminate, language, near_duplicates, packing, secrets, token_counts
 from strata.llm.frames import free_name, read_table, row_hash
 from strata.session import new_run_root
 
@@ -61,7 +61,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put what is left into length buckets and token-budget batches."""
-    return packing.pack_sequences(docs, packing.word_tokens())
+    return packing.pack_texts(docs, token_counts.tokenizer_path())
 
 
 STAGES = [
