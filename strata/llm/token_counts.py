@@ -1,9 +1,9 @@
 """Counting the tokens of whole texts with a public tokenizer, without keeping the tokens.
 
 An Arrow function encodes texts in batches of about equal bytes and returns lengths only.  Texts
-are split where a single space stands between two unaccented letters or digits: a byte-level
-tokenizer always starts a new word at such a space, so the counts of the pieces add up to the whole
-text's.  Equal pieces are encoded once and their counts remembered by the Python worker.
+are split before a single space that stands between a visible ASCII character and an unaccented letter or
+digit, and between such a letter or digit and a mark that ends a clause: a byte-level tokenizer always starts
+a new word there, so the counts of the pieces add up to the whole text's.  Equal pieces are encoded once and their counts remembered by the Python worker.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ BATCH_BYTES = 1 << 20
 REMEMBERED_CHARACTERS = 1 << 25
 PIECE_OVERHEAD = 32  # what remembering a piece takes besides its characters
 _IS_PLAIN = np.array([chr(byte).isascii() and chr(byte).isalnum() for byte in range(256)])
+_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b",.;:!?"))
 
 
 def safe_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,7 +37,8 @@ def safe_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw = np.frombuffer(data or b"", dtype=np.uint8)[edges[0] : edges[-1]]
     plain = _IS_PLAIN[raw]
     cut = np.zeros(len(raw) + 1, dtype=bool)
-    cut[1:-2] = (raw[1:-1] == ord(" ")) & plain[:-2] & plain[2:]
+    cut[1:-2] = (raw[1:-1] == ord(" ")) & _IS_VISIBLE[raw[:-2]] & plain[2:]
+    cut[1:-1] |= plain[:-1] & _ENDS_CLAUSE[raw[1:]]
     cut[edges - edges[0]] = True  # an empty text has no piece
     cuts = np.nonzero(cut)[0] + edges[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
