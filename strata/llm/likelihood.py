@@ -7,9 +7,9 @@ then the word among those of its class, by halving them again and again.  Each h
 frequencies in the corpus and is shifted by what the network sees, so all words' probabilities
 add up to one in every context.  A document's score is the sum of the logarithms over all its words.
 
-The network is trained where the documents are: every task takes steps on its own part, on one
-in ``TRAIN_EVERY`` words of every document, and Spark averages the results by their weight before the
-next round.  Only counts and weights, of bounded size, reach the driver.
+The network is trained on every word of every document, where the documents are: each round takes other words
+of each text, until all had their turn.  Every task takes steps on its own part, and Spark averages the results
+by their weight before the next round.  Only counts and weights, of bounded size, reach the driver.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ CLASSES = 128
 HIDDEN = 32
 REACH = 2
 ROUNDS = 3
-TRAIN_EVERY = 16
-BATCH, RATE = 512, 0.05
-_CHUNK = 1 << 11
+BATCH, RATE = 2048, 0.05
+_CHUNK = 1 << 12
 
 
 @dataclass
@@ -102,38 +101,64 @@ class Network:
 
     def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(hidden layer, log-probabilities of the classes) for rows of neighbours' classes."""
-        hidden = np.tanh(sum(table[column] for table, column in zip(self.inputs, around.T, strict=True)) + self.shift)
-        scores = hidden @ self.outputs + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        hidden = np.tile(self.shift, (len(around), 1))
+        for table, column in zip(self.inputs, around.T, strict=True):
+            hidden += table.take(column, axis=0)
+        np.tanh(hidden, out=hidden)
+        scores = self.outputs.T @ hidden.T  # a row per class: sums over classes run along memory
+        scores += self.bias[:, None]
+        scores -= scores.max(axis=0)
+        scores -= np.log(np.exp(scores).sum(axis=0))
+        return hidden, scores.T
 
     def within(self, hidden: np.ndarray, classes: np.ndarray, sides: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        """How much speaks for each word's side in each halving of its class."""
-        return sides * (odds + np.einsum("ph,plh->pl", hidden, self.halves[classes]))
+        """How much speaks for each word's side in each halving of its class; fastest with words sorted by class."""
+        seen = np.zeros(sides.shape, dtype=np.float32)
+        for one, part in divided_runs(classes, sides):
+            np.matmul(hidden[part], self.halves[one].T, out=seen[part])
+        return sides * (odds + seen)
 
     def learn(
         self, around: np.ndarray, classes: np.ndarray, sides: np.ndarray, odds: np.ndarray, squares: list[np.ndarray]
     ) -> None:
         """One step towards the given words, with rates that shrink by ``squares`` of past gradients."""
+        order = class_order(classes)
+        around, classes, sides, odds = (x.take(order, axis=0) for x in (around, classes, sides, odds))
         hidden, scores = self.predict(around)
-        error = np.exp(scores)
-        error[np.arange(len(classes)), classes] -= 1
+        error = np.exp(scores.T, out=scores.T)
+        error[classes, np.arange(len(classes))] -= 1
         error /= len(classes)
         wrong = -sides / (1 + np.exp(self.within(hidden, classes, sides, odds))) / np.float32(len(classes))
-        back = (error @ self.outputs.T + np.einsum("pl,plh->ph", wrong, self.halves[classes])) * (1 - hidden**2)
-        order = np.argsort(classes, kind="stable")
-        own, first = np.unique(classes[order], return_index=True)
-        halves = np.zeros_like(self.halves)
-        halves[own] = np.add.reduceat(wrong[order, :, None] * hidden[order, None, :], first, axis=0)
-        one_hot = np.eye(self.inputs.shape[1], dtype=np.float32)
-        inputs = np.stack([one_hot[column].T @ back for column in around.T])
-        gradients = [inputs, back.sum(axis=0), hidden.T @ error, error.sum(axis=0), halves]
+        back, halves = error.T @ self.outputs.T, np.zeros_like(self.halves)
+        for one, part in divided_runs(classes, sides):
+            back[part] += wrong[part] @ self.halves[one]
+            halves[one] = wrong[part].T @ hidden[part]
+        back *= 1 - hidden**2
+        inputs = np.zeros_like(self.inputs)
+        for table, column in zip(inputs, around.T, strict=True):
+            order = class_order(column)
+            column = column[order]
+            first = np.flatnonzero(np.diff(column, prepend=-1))
+            table[column[first]] = np.add.reduceat(back[order], first, axis=0)
+        gradients = [inputs, back.sum(axis=0), (error @ hidden).T, error.sum(axis=1), halves]
         for weight, gradient, square in zip(self.weights(), gradients, squares, strict=True):
             square += gradient**2
             weight -= RATE * gradient / np.sqrt(square + 1e-8)
 
 
+def class_order(classes: np.ndarray) -> np.ndarray:
+    """The places of some classes in ascending order; short integers are sorted by counting."""
+    return np.argsort(classes.astype(np.int16), kind="stable")
+
+
+def divided_runs(classes: np.ndarray, sides: np.ndarray) -> list[tuple[int, slice]]:
+    """(class, places) of each run of words of one class, leaving out classes of a single word."""
+    first = np.flatnonzero(np.diff(classes, prepend=-1))
+    end = np.append(first[1:], len(classes))
+    kept = sides[first].any(axis=1)
+    return [(one, slice(a, b)) for one, a, b in zip(*(x[kept].tolist() for x in (classes[first], first, end)), strict=True)]
+
+
 def bucket_bits(text_bytes: int) -> int:
     """Twice the text has twice the word buckets, between the two bounds."""
     return min(max((text_bytes // BYTES_PER_BUCKET).bit_length(), BUCKET_BITS), MOST_BUCKET_BITS)
@@ -154,6 +179,13 @@ def neighbours(classes: np.ndarray, offsets: np.ndarray, none: int) -> tuple[np.
     return padded, place
 
 
+def words_in_turn(offsets: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The words that train the network in one round: by their place in their own text, so that each word is in
+    exactly one round however the texts are batched."""
+    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.flatnonzero(place % rounds == turn)
+
+
 _AROUND = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 
 
@@ -192,12 +224,13 @@ def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[Vo
                 found, offsets = buckets_of(texts_, size)
                 classes = vocabulary_.classes[found]
                 padded, place = neighbours(classes, offsets, CLASSES)
-                chosen = random.permutation(np.arange(turn % TRAIN_EVERY, len(classes), TRAIN_EVERY))
+                chosen = random.permutation(words_in_turn(offsets, turn, rounds))
                 for start in range(0, len(chosen), BATCH):
                     some = chosen[start : start + BATCH]
                     word = found[some]
                     around = padded[place[some, None] + _AROUND]
-                    own.learn(around, classes[some], vocabulary_.sides[word], vocabulary_.odds[word], squares)
+                    sides, odds = (x.take(word, axis=0) for x in (vocabulary_.sides, vocabulary_.odds))
+                    own.learn(around, classes[some], sides, odds, squares)
                 seen += len(chosen)
             return np.append(np.concatenate([w.ravel() for w in own.weights()]) * float(seen), seen)
 
@@ -221,15 +254,12 @@ def log_likelihoods(texts: pa.Array, words: Vocabulary, network: Network) -> tup
     padded, place = neighbours(classes, offsets, CLASSES)
     each = np.zeros(len(found))
     for start in range(0, len(found), _CHUNK):
-        part = slice(start, start + _CHUNK)
+        part = start + class_order(classes[start : start + _CHUNK])
+        own, word = classes[part], found[part]
         hidden, scores = network.predict(padded[place[part, None] + _AROUND])
-        each[part] = scores[np.arange(len(scores)), classes[part]]
-        shared = np.nonzero(words.sides[found[part]].any(axis=1))[0]
-        word = found[part][shared]
-        sides = words.sides[word]
-        each[start + shared] -= np.where(
-            sides != 0, np.log1p(np.exp(-network.within(hidden[shared], words.classes[word], sides, words.odds[word]))), 0
-        ).sum(axis=1)
+        sides = words.sides.take(word, axis=0)
+        within = network.within(hidden, own, sides, words.odds.take(word, axis=0))
+        each[part] = scores[np.arange(len(part)), own] - (np.log1p(np.exp(-within)) * (sides != 0)).sum(axis=1)
     sums = np.concatenate([[0.0], np.cumsum(each)])
     return np.diff(offsets), sums[offsets[1:]] - sums[offsets[:-1]]
 
