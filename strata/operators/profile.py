@@ -200,14 +200,16 @@ def quantile_outliers(df: DataFrame, value: str, group, low: float = 0.01, high:
                       accuracy: int = 10_000) -> DataFrame:
     """Rows whose value is negative or outside its group's [low, high] quantile band.
 
-    Bands come from one ``percentile_approx`` aggregation (one row per group) joined back.
+    Bands come from one ``percentile_approx`` aggregation (one row per group).  They are sent to the rows, which
+    stay where they are: a few large groups, such as currencies, would each fill one task.  Callers pass a
+    ``group`` whose bands fit in memory.
     """
     g = group.alias("_g")
     bands = df.where(_q(value).isNotNull()).groupBy(g).agg(
         F.percentile_approx(_q(value), [low, high], accuracy).alias("_b")
     ).select("_g", F.col("_b")[0].alias("lower_bound"), F.col("_b")[1].alias("upper_bound"))
     rows = df.where(_q(value).isNotNull()).withColumn("_g", group)
-    j = rows.join(bands, rows["_g"].eqNullSafe(bands["_g"])).drop(bands["_g"])
+    j = rows.join(F.broadcast(bands), rows["_g"].eqNullSafe(bands["_g"])).drop(bands["_g"])
     reason = (F.when(_q(value) < 0, F.lit("negative"))
               .when(_q(value) < F.col("lower_bound"), F.lit("below_band"))
               .when(_q(value) > F.col("upper_bound"), F.lit("above_band")))

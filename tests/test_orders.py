@@ -105,6 +105,25 @@ def test_quantile_outliers_flag_exactly_the_rows_outside_their_band(spark):
                 assert (i in flagged) == (a < 0 or a < lo or a > hi)
 
 
+def test_rows_of_one_large_group_stay_spread_over_the_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.profile import quantile_outliers
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables of which Spark expects large results
+    try:
+        df = spark.range(0, 8000, 1, 8).select(
+            F.concat(F.lit("currency "), F.floor(F.col("id") / 8000)).alias("cur"),
+            F.when(F.col("id") % 100 == 0, -1.0).otherwise(1.0).alias("Amount"),
+        )
+        out = quantile_outliers(df, "Amount", F.col("cur")).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["count"] for r in out) == [10] * 8
+
+
 def test_file_copies_against_brute_force(spark):
     from strata.operators.landed import file_copies
 
