@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,16 @@ class PieceCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces, offsets = safe_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if self.held > self.remembered:
             self.known, self.held = {}, 0
-        new = [piece for piece in distinct if piece not in self.known]
+        counts = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(counts < 0)
+        new = distinct[unknown].tolist()
+        lengths = list(map(len, self.encode(new)))
+        counts[unknown] = lengths
         self.held += sum(map(len, new)) + PIECE_OVERHEAD * len(new)
-        self.known.update(zip(new, map(len, self.encode(new)), strict=True))
-        counts = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.known.update(zip(new, lengths, strict=True))
         sums = np.concatenate([[0], np.cumsum(counts[coded.indices.to_numpy()])])
         return sums[offsets[1:]] - sums[offsets[:-1]]
 
